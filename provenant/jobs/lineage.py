@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from provenant.operators import audit as A
 from provenant.operators import lineage as L
 from provenant.sources.dataset import read_commit_log, read_records
 from provenant.sources.lineage_store import read_lineage_store
-from provenant.workspace import table_path
+from provenant.plans.repair import repair_lineage_table
+from provenant.workspace import new_run_folder, table_path
 
 # A run and a version present at every scale of the sample tables, used when no key is given.
 DEFAULT_RUN_ID = "run_df0f9df5"
@@ -68,3 +71,17 @@ def sha_misattribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sha_misattribution(
         _store(spark, tables_dir), read_records(spark, table_path(tables_dir, "dataset_records"))
     )
+
+
+def lineage_repair_merge(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Repair a working copy of the lineage table from the dataset and return the merged table.
+
+    The lineage table is first placed under the shared root (the sample table
+    is read-only), then repaired in place by appending the missing rows.
+    """
+    table = f"{new_run_folder(spark, 'lineage-repair')}/lineage"
+    _store(spark, tables_dir).write.parquet(table)
+    records = read_records(spark, table_path(tables_dir, "dataset_records"))
+    history = read_commit_log(spark, table_path(tables_dir, "commit_log"))
+    repair_lineage_table(spark, table, records, history, now)
+    return read_lineage_store(spark, table)
