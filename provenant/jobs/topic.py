@@ -93,7 +93,8 @@ def distinct_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Redeliveries cannot add a run, so no message deduplication is needed.
     """
     judged = Q.with_batch(Q.with_errors(Q.parse_messages(_topic(spark, tables_dir))))
-    return L.distinct_runs(judged.where("is_valid"))
+    pairs = judged.groupBy("batch_id", "run_id").agg(F.max("is_valid").alias("_any_valid"))
+    return pairs.where("_any_valid").select("batch_id", "run_id")
 
 
 def resolve_code_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,10 +156,12 @@ def approx_distinct_runs_daily(spark: SparkSession, tables_dir: str, rsd: float
     Redeliveries cannot change the set of runs of a day, so messages are not
     deduplicated and the sketch merges partially on the map side.
     """
-    judged = Q.with_errors(Q.parse_messages(_topic(spark, tables_dir))).where("is_valid")
-    return judged.groupBy(utc_day(F.col("published_at")).alias("day")).agg(
-        F.approx_count_distinct("run_id", rsd).cast("double").alias("runs_approx")
+    judged = Q.with_errors(Q.parse_messages(_topic(spark, tables_dir)))
+    days = judged.groupBy(utc_day(F.col("published_at")).alias("day")).agg(
+        F.approx_count_distinct(F.when(F.col("is_valid"), F.col("run_id")), rsd).cast("double").alias("runs_approx"),
+        F.max("is_valid").alias("_any_valid"),
     )
+    return days.where("_any_valid").select("day", "runs_approx")
 
 
 def value_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,15 +206,9 @@ def late_event_report(spark: SparkSession, tables_dir: str, max_lag_seconds: int
         parse_instant(F.col("ingested_at")).alias("ingest_time"),
     )
     lag = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    flagged = (
-        parsed.where(F.col("event_time").isNotNull() & F.col("ingest_time").isNotNull())
-        .withColumn("lag_seconds", lag)
-        .withColumn(
-            "kind",
-            F.when(F.col("lag_seconds") > max_lag_seconds, F.lit("late")).when(F.col("lag_seconds") < 0, F.lit("ahead")),
-        )
-        .where(F.col("kind").isNotNull())
-    )
-    return flagged.dropDuplicates(MESSAGE_KEY).select(
+    kind = F.when(lag > max_lag_seconds, F.lit("late")).when(lag < 0, F.lit("ahead"))
+    flagged = parsed.withColumn("lag_seconds", lag).withColumn("kind", kind).dropDuplicates(MESSAGE_KEY)
+    # Filtering after the deduplication keeps the parse from being repeated inside the filter.
+    return flagged.where(F.col("kind").isNotNull()).select(
         *MESSAGE_KEY, "run_id", "event_time", "ingest_time", "lag_seconds", "kind"
     )

@@ -62,18 +62,23 @@ def judged_messages(
 ) -> DataFrame:
     """Distinct messages with parsed fields, ``batch_id``, ``errors`` and ``is_valid``.
 
-    ``valid`` keeps only valid (True) or invalid (False) messages and
-    ``columns`` projects; both are applied before the deduplication so the
-    shuffle carries only the rows and columns the caller needs.  Copies of a
-    message are exact, so they are judged alike and dropping them after the
-    filter gives the same rows as dropping them first.
+    ``columns`` projects before the deduplication, so the shuffle carries only
+    the columns the caller needs.  ``valid`` then keeps only valid (True) or
+    invalid (False) messages.  The validity filter is applied after the
+    deduplication on purpose: above the aggregate it cannot be pushed into the
+    parsing projection, where the optimizer would inline (and so repeat) the
+    JSON parse once per referenced field.
     """
     judged = with_batch(with_errors(parse_messages(deliveries, keep), rules))
+    if columns is not None:
+        wanted = [c for c in columns if c not in MESSAGE_KEY]
+        if valid is not None and "is_valid" not in wanted:
+            wanted.append("is_valid")
+        judged = judged.select(*MESSAGE_KEY, *wanted)
+    judged = judged.dropDuplicates(MESSAGE_KEY)
     if valid is not None:
         judged = judged.where(F.col("is_valid") if valid else ~F.col("is_valid"))
-    if columns is not None:
-        judged = judged.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
-    return judged.dropDuplicates(MESSAGE_KEY)
+    return judged
 
 
 def side_of(is_valid: Column) -> Column:

@@ -169,8 +169,8 @@ class VersionedStore:
         df = self._partitioned(table)
         if df is None:
             return None
-        done = self.history().select("batch_id")
-        return df.join(done, F.col("batch_id").cast("long") == done["batch_id"], "left_semi")
+        done = self.history().select(F.col("batch_id").alias("_done_batch"))
+        return df.join(done, df["batch_id"].cast("long") == done["_done_batch"], "left_semi")
 
     def dead_letters(self) -> DataFrame | None:
         """Dead letters of committed micro-batches (batch_id as text)."""

@@ -20,9 +20,23 @@ from provenant.schemas import TOPIC_SCHEMA
 MESSAGE_KEY = ["src_partition", "src_offset"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    A topic retained as one large file with one row group scans in a single
+    task; parsing is the expensive step, so the rows are redistributed first.
+    A scan of many files (the normal case at scale) already has enough
+    partitions and is left alone.  Only the plan is inspected, no job runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read the retained topic as a static table (Parquet, topic schema)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
