@@ -27,6 +27,7 @@ from provenant.functions.times import MICROS_PER_SECOND, batch_of
 from provenant.plans.ingest import judge_deliveries
 from provenant.plans.store import VersionedStore
 from provenant.schemas import TOPIC_SCHEMA
+from provenant.sources.topic import spread
 
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_ALLOWANCE_SECONDS = 60
@@ -76,7 +77,7 @@ class TopicIngest:
         held = self._pending(spark, epoch_id - 1)
         if held is not None:
             incoming = incoming.unionByName(held)
-        incoming = incoming.persist()
+        incoming = spread(incoming).persist()
         try:
             newest = incoming.agg(F.max(F.unix_micros("published_at"))).first()[0]
             if newest is None:
