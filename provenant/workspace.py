@@ -17,7 +17,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and job output.
+    """Return the shared folder for checkpoints and job output, and make sure that checkpoints have one.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
     local-mode session without one gets a new temporary folder; any other
@@ -27,12 +27,11 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="provenant-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
