@@ -60,8 +60,8 @@ def iso_clock_text(now: dt.datetime) -> str:
 # Readable instant texts: ISO-8601 with 'T', 0-6 fraction digits and Z or a
 # +HH:MM / -HH:MM offset; or 'yyyy-MM-dd HH:mm:ss' with optional fraction,
 # no offset, taken as UTC.
-_ISO_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-_PLAIN_UTC = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?()$"
+_ISO_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+_PLAIN_UTC = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?()\z"
 
 
 def parse_instant(text: Column) -> Column:

@@ -30,15 +30,19 @@ class stop_after:
     def __call__(self, step: str) -> None:
         if self.remaining and self.remaining[0] == step:
             self.remaining.pop(0)
-            raise StopRequested(f"stopped after {step}")
+            raise StopRequested(f"StopRequested after {step}")
 
 
 def _stream_ingest(spark: SparkSession, tables_dir: str, purpose: str, hook=None) -> VersionedStore:
     root = new_run_folder(spark, purpose)
     store = VersionedStore(spark, f"{root}/store", TOPIC_LAYOUT)
-    handler = TopicIngest(store, on_step=hook)
     topic = table_path(tables_dir, "topic_messages")
-    run_until_caught_up(spark, lambda: read_topic_stream(spark, topic), handler, f"{root}/checkpoint")
+    partitions = spark.read.parquet(topic).select("src_partition").distinct().count()
+    handler = TopicIngest(store, partitions, on_step=hook)
+    run_until_caught_up(
+        spark, lambda: read_topic_stream(spark, topic), handler, f"{root}/checkpoint",
+        ended=True, restart_after=lambda error: "StopRequested after" in str(error),
+    )
     return store
 
 

@@ -110,7 +110,7 @@ def replayed_versions(records: DataFrame) -> DataFrame:
     return matched.join(rows, "dataset_version").select("dataset_version", "replay_of", F.col("rows").cast("long"))
 
 
-def connected_versions(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_versions(links: DataFrame) -> DataFrame:
     """Connected components of versions linked through shared runs.
 
     ``links`` holds distinct (dataset_version, run_id).  Each run first links
@@ -130,7 +130,7 @@ def connected_versions(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     both_ways = both_ways.checkpoint(eager=True)
     labels = links.select(F.col("dataset_version").alias("v")).distinct().withColumn("label", F.col("v"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             both_ways.join(labels.withColumnRenamed("v", "b").withColumnRenamed("label", "nl"), "b")
             .groupBy("a")

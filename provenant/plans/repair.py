@@ -68,5 +68,5 @@ def repair_lineage_table(
     if count == 0:
         return 0
     numbered = dense_sequence(added, ["delta_version", "run_id"], "id", start=(top_id or 0) + 1)
-    numbered.select(*LINEAGE_COLUMNS).coalesce(1).write.mode("append").parquet(table)
+    numbered.select(*LINEAGE_COLUMNS).write.mode("append").parquet(table)
     return count

@@ -12,31 +12,26 @@ Layout under one root folder::
 
 A commit takes the judged messages of any number of micro-batches and:
 
-1. drops batches whose history row already exists (a batch delivered twice
-   changes nothing);
-2. numbers the remaining batches that hold a valid message, continuing after
-   the newest version in the history;
-3. overwrites the dead-letter and summary partitions of the commit;
-4. overwrites the records and lineage partitions of the commit;
-5. appends the history rows last, in one small write.
-
-The commit id is the least batch id of the commit.  Batches are committed
-once, so commit ids never repeat, and a replay of an interrupted commit sees
-the same history and the same batches, so it rewrites the same partitions
-(dynamic partition overwrite).  One partition per commit rather than per
-version keeps the file count proportional to commits, not to micro-batches.
-Readers only see versions up to the newest one in the history and dead
-letters of batches in the history, so a commit interrupted before its history
-rows is invisible until its replay completes.  Each step is one distributed
-write whatever the number of runs or bad rows; only single rows of counts
-reach the driver.  One writer per store is assumed.
+1. drops messages that are stored already (a batch delivered twice changes
+   nothing).  Other messages of a committed batch have come late and are
+   stored with this commit, under a version of their own;
+2. numbers the batches that hold a valid message, continuing after the newest
+   version in the history;
+3. overwrites the dead letters, summary, records and lineage of the commit;
+4. appends the history rows last, in one small write.
+
+Commits are numbered from 0 by the history, so an interrupted commit is
+replayed under the same number and replaces everything that it left.  Readers
+only see commits that are in the history.  Each step is one distributed write
+whatever the number of runs or bad rows; only single rows of counts reach the
+driver.  One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +41,7 @@ from pyspark.sql import types as T
 from provenant.functions.times import clock_reading, plain_clock_text
 from provenant.operators import lineage as L
 from provenant.operators.quality import ERROR_SEPARATOR
-from provenant.schemas import RECORD_FIELDS
+from provenant.schemas import PAYLOAD_SCHEMA, RECORD_SCHEMA
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -59,16 +54,6 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("total", T.LongType(), True),
-        T.StructField("valid", T.LongType(), True),
-        T.StructField("invalid", T.LongType(), True),
-        T.StructField("dataset_version", T.LongType(), True),
-        T.StructField("batch_id", T.LongType(), True),
-    ]
-)
-
 APPEND_OPERATION = "WRITE"
 # History operation of a micro-batch that had no valid message (no version).
 SKIP_OPERATION = "SKIP"
@@ -81,33 +66,44 @@ STEPS = ("dead_letters", "batch_summary", "records", "lineage", "history")
 class Layout:
     """What a stored record is made of.
 
-    ``record_cols`` are stored for valid rows (the dead-letter struct holds the
-    same columns), ``lineage_keys`` group valid rows into lineage rows within a
-    batch, ``raw_col`` is the raw text kept on dead letters.
+    ``record_schema`` describes a valid row (the dead-letter struct holds the
+    same columns), ``message_key`` names a message, ``lineage_keys`` group valid
+    rows into lineage rows within a batch, ``raw_col`` is the raw text kept on
+    dead letters.
     """
 
-    record_cols: tuple[str, ...]
+    record_schema: T.StructType
+    message_key: tuple[str, ...]
     lineage_keys: tuple[str, ...]
     raw_col: str
-    raw_name: str
-    record_types: dict[str, T.DataType] = field(default_factory=dict)
 
+    @property
+    def record_cols(self) -> list[str]:
+        return self.record_schema.fieldNames()
+
+    @property
+    def tables(self) -> dict[str, str]:
+        """Schema of each table that is written commit by commit."""
+        record = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.record_schema)
+        nested = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in self.record_schema)
+        keys = "".join(f"{key} string, " for key in self.lineage_keys)
+        return {
+            "records": f"{record}, dataset_version long",
+            "lineage": f"batch_id long, dataset_version long, {keys}git_sha string, run_row_count long, "
+            "row_count long, processed_at string",
+            "dead_letters": f"original_record struct<{nested}>, error string, batch_id string, failed_at string, "
+            f"{self.raw_col} string",
+            "batch_summary": "batch_id long, total long, valid long, invalid long, dataset_version long",
+        }
 
-TOPIC_LAYOUT = Layout(
-    record_cols=RECORD_FIELDS,
-    lineage_keys=("run_id",),
-    raw_col="raw_payload",
-    raw_name="raw_payload",
-)
+
+TOPIC_LAYOUT = Layout(RECORD_SCHEMA, ("src_partition", "src_offset"), ("run_id",), "raw_payload")
 
 FOLDER_LAYOUT = Layout(
-    record_cols=(
-        "cell_name", "tool", "tool_version", "metric", "value", "timestamp",
-        "run_id", "git_sha", "ingested_at", "source_file", "line_no",
-    ),
-    lineage_keys=("source_file", "run_id"),
-    raw_col="raw_line",
-    raw_name="raw_line",
+    T.StructType([*PAYLOAD_SCHEMA.fields]).add("source_file", "string").add("line_no", "integer"),
+    ("source_file", "line_no"),
+    ("source_file", "run_id"),
+    "raw_line",
 )
 
 
@@ -126,8 +122,9 @@ class VersionedStore:
 
     def init(self) -> "VersionedStore":
         """Create every table as empty if absent; safe to repeat."""
-        empty = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        empty.write.mode("ignore").parquet(self.path("history"))
+        self.spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(self.path("history"))
+        for table, schema in self.layout.tables.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path(table)}/commit_id=-1")
         return self
 
     # -------------------------------------------------------------- readers
@@ -142,56 +139,47 @@ class VersionedStore:
     def newest_version(self) -> int | None:
         return self.history().agg(F.max("version")).first()[0]
 
-    def _partitioned(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except Exception as err:  # a table is absent until its first write
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def _visible(self, table: str) -> DataFrame | None:
-        df = self._partitioned(table)
-        newest = self.newest_version()
-        if df is None or newest is None:
-            return None
-        return df.where(F.col("dataset_version") <= F.lit(newest))
-
-    def records(self) -> DataFrame | None:
-        """Committed records (all versions up to the newest in the history)."""
-        return self._visible("records")
-
-    def lineage(self) -> DataFrame | None:
-        """Committed lineage rows."""
-        return self._visible("lineage")
+    def _committed(self, table: str) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.layout.tables[table]}, commit_id long").parquet(self.path(table))
+        return rows.join(self.history().select("commit_id").distinct(), "commit_id", "left_semi")
+
+    def records(self) -> DataFrame:
+        """Committed records of all versions."""
+        return self._committed("records")
 
-    def _committed_batches(self, table: str) -> DataFrame | None:
-        df = self._partitioned(table)
-        if df is None:
-            return None
-        done = self.history().select(F.col("batch_id").alias("_done_batch"))
-        return df.join(done, df["batch_id"].cast("long") == done["_done_batch"], "left_semi")
+    def lineage(self) -> DataFrame:
+        """Committed lineage rows."""
+        return self._committed("lineage")
 
-    def dead_letters(self) -> DataFrame | None:
+    def dead_letters(self) -> DataFrame:
         """Dead letters of committed micro-batches (batch_id as text)."""
-        return self._committed_batches("dead_letters")
+        return self._committed("dead_letters")
 
-    def batch_summary(self) -> DataFrame | None:
-        """Per committed micro-batch: total, valid, invalid and the version it created."""
-        return self._committed_batches("batch_summary")
+    def batch_summary(self) -> DataFrame:
+        """Per micro-batch and commit: total, valid, invalid and the version that was created."""
+        return self._committed("batch_summary")
 
     # --------------------------------------------------------------- commit
 
-    def _overwrite(self, df: DataFrame, table: str, commit_id: int, sort_col: str | None = None) -> None:
-        if sort_col:
-            df = df.sortWithinPartitions(sort_col)
-        (
-            df.withColumn("commit_id", F.lit(commit_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("commit_id")
-            .parquet(self.path(table))
-        )
+    def _overwrite(self, df: DataFrame, table: str, commit_id: int) -> None:
+        columns = T.StructType.fromDDL(self.layout.tables[table])
+        rows = df.select(*[F.col(c.name).cast(c.dataType) for c in columns])
+        if "dataset_version" in rows.columns:
+            rows = rows.sortWithinPartitions("dataset_version")
+        rows.write.mode("overwrite").parquet(f"{self.path(table)}/commit_id={commit_id}")
+
+    def _not_stored(self, judged: DataFrame, history: DataFrame) -> DataFrame:
+        """The messages of ``judged`` that no commit holds. Only commits of the same batches are searched."""
+        known = history.select("batch_id").distinct()
+        again = judged.join(known, "batch_id", "left_semi")
+        fresh = judged.join(known, "batch_id", "left_anti")
+        if again.isEmpty():
+            return fresh
+        commits = history.join(again.select("batch_id").distinct(), "batch_id", "left_semi").select("commit_id").distinct()
+        key = [*self.layout.message_key]
+        stored = self.records().join(commits, "commit_id", "left_semi").select(*key)
+        dead = self.dead_letters().join(commits, "commit_id", "left_semi").select(*[F.col(f"original_record.{k}") for k in key])
+        return fresh.unionByName(again.join(stored.union(dead), key, "left_anti"))
 
     def commit(
         self,
@@ -207,12 +195,13 @@ class VersionedStore:
         stamp = clock_reading(now)
         clock_text = F.lit(plain_clock_text(stamp))
         history = self.history()
-        newest = history.agg(F.max("version")).first()[0]
+        newest, last_commit = history.agg(F.max("version"), F.max("commit_id")).first()
         first_version = 0 if newest is None else newest + 1
+        commit_id = 0 if last_commit is None else last_commit + 1
 
-        fresh = judged.join(history.select("batch_id"), "batch_id", "left_anti")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            fresh = self._not_stored(judged, history)
             counts = (
                 fresh.groupBy("batch_id")
                 .agg(
@@ -222,9 +211,8 @@ class VersionedStore:
                 )
                 .checkpoint(eager=True)
             )
-            overview = counts.agg(F.min("batch_id"), F.count_if(F.col("valid") > 0)).first()
-            commit_id, new_versions = overview[0], overview[1]
-            if commit_id is None:
+            batches, new_versions = counts.agg(F.count(F.lit(1)), F.count_if(F.col("valid") > 0)).first()
+            if not batches:
                 return 0
             versions = L.assign_versions(counts, first_version)
 
@@ -232,40 +220,27 @@ class VersionedStore:
             dead = fresh.where(~F.col("is_valid")).select(
                 record_struct.alias("original_record"),
                 F.array_join("errors", ERROR_SEPARATOR).alias("error"),
-                F.col("batch_id").cast("string").alias("batch_text"),
-                clock_text.alias("failed_at"),
-                F.col(self.layout.raw_col).alias(self.layout.raw_name),
                 "batch_id",
+                clock_text.alias("failed_at"),
+                self.layout.raw_col,
             )
             self._overwrite(dead, "dead_letters", commit_id)
             if on_step:
                 on_step("dead_letters")
 
-            summary = counts.join(versions, "batch_id", "left").select(
-                F.col("total").cast("long"), F.col("valid").cast("long"), F.col("invalid").cast("long"),
-                "dataset_version", "batch_id",
-            )
-            self._overwrite(summary, "batch_summary", commit_id)
+            self._overwrite(counts.join(versions, "batch_id", "left"), "batch_summary", commit_id)
             if on_step:
                 on_step("batch_summary")
 
             valid = fresh.where("is_valid").join(versions, "batch_id")
-            self._overwrite(
-                valid.select(*self.layout.record_cols, "dataset_version"), "records", commit_id, "dataset_version"
-            )
+            self._overwrite(valid, "records", commit_id)
             if on_step:
                 on_step("records")
 
             keys = ("batch_id", *self.layout.lineage_keys)
             per_run = L.resolve_code_version(valid.select(*keys, "git_sha"), keys)
             rows = L.lineage_from_runs(per_run, versions).withColumn("processed_at", clock_text)
-            self._overwrite(
-                rows.select("batch_id", *self.layout.lineage_keys, "git_sha", "run_row_count", "row_count",
-                            "processed_at", "dataset_version"),
-                "lineage",
-                commit_id,
-                "dataset_version",
-            )
+            self._overwrite(rows, "lineage", commit_id)
             if on_step:
                 on_step("lineage")
 
@@ -284,25 +259,10 @@ class VersionedStore:
                 on_step("history")
             return new_versions
         finally:
-            fresh.unpersist()
+            judged.unpersist()
 
     # --------------------------------------------------------------- output
 
     def lineage_rows(self) -> DataFrame:
         """Committed lineage rows in the ingest output shape."""
-        rows = self.lineage()
-        cols = ["batch_id", "dataset_version", *self.layout.lineage_keys, "git_sha", "run_row_count", "row_count",
-                "processed_at"]
-        if rows is None:
-            schema = T.StructType(
-                [T.StructField("batch_id", T.LongType()), T.StructField("dataset_version", T.LongType())]
-                + [T.StructField(k, T.StringType()) for k in self.layout.lineage_keys]
-                + [T.StructField("git_sha", T.StringType()), T.StructField("run_row_count", T.LongType()),
-                   T.StructField("row_count", T.LongType()), T.StructField("processed_at", T.StringType())]
-            )
-            return self.spark.createDataFrame([], schema)
-        return rows.select(
-            F.col("batch_id").cast("long"), F.col("dataset_version").cast("long"),
-            *self.layout.lineage_keys, "git_sha",
-            F.col("run_row_count").cast("long"), F.col("row_count").cast("long"), "processed_at",
-        ).select(*cols)
+        return self.lineage().drop("commit_id")

@@ -1,17 +1,12 @@
 """Streaming ingest of the topic into the versioned store.
 
-Micro-batches of the store are 15-second windows of publish time, which do
-not line up with trigger boundaries.  Each trigger therefore commits only the
-windows that are closed (their end lies at least ``allowance`` before the
-newest publish time seen) and holds the messages of open windows back in a
-``pending/epoch=E`` folder that the next trigger reads again.  When a stream
-started with ``availableNow`` finishes, ``flush`` commits what is still held.
-
-Replays are safe: a trigger re-run after a failure reads the same pending
-folder of the previous epoch, computes the same closed windows, and the store
-skips windows whose history row already exists and overwrites the partitions
-of the rest.  State that must survive restarts lives in the checkpoint (stream
-progress) and in the store; nothing is kept in driver memory.
+Micro-batches of the store are 15-second windows of publish time, which do not
+line up with triggers.  Each trigger commits the windows that all partitions
+have gone past and holds the messages of the others back.  A message that comes
+after its window has been committed is stored in a later commit.
+
+A trigger that is run again after a failure reads the same held messages, and
+the store skips what it has.  All state lies in the checkpoint and the store.
 """
 
 from __future__ import annotations
@@ -20,95 +15,39 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from provenant.functions.times import MICROS_PER_SECOND, batch_of
 from provenant.plans.ingest import judge_deliveries
 from provenant.plans.store import VersionedStore
-from provenant.schemas import TOPIC_SCHEMA
-from provenant.sources.topic import spread
+from provenant.streaming.delivery import ClosedWindows
 
 DEFAULT_TRIGGER = "15 seconds"
-DEFAULT_ALLOWANCE_SECONDS = 60
 
 
-class TopicIngest:
-    """foreachBatch handler that commits closed windows and holds back open ones."""
+class TopicIngest(ClosedWindows):
+    """foreachBatch handler that commits complete windows of a topic with ``partitions`` partitions."""
 
     def __init__(
         self,
         store: VersionedStore,
-        allowance_seconds: int = DEFAULT_ALLOWANCE_SECONDS,
+        partitions: int,
+        idle_seconds: int | None = None,
         now: Callable[[], dt.datetime] | None = None,
         on_step: Callable[[str], None] | None = None,
     ):
+        super().__init__(store.path("stream"), partitions, self._commit, idle_seconds)
         self.store = store
-        self.allowance_micros = allowance_seconds * MICROS_PER_SECOND
         self.now = now
         self.on_step = on_step
 
-    @property
-    def pending_root(self) -> str:
-        return self.store.path("pending")
-
-    def _pending(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        if epoch < 0:
-            return None
-        try:
-            return spark.read.schema(TOPIC_SCHEMA).parquet(f"{self.pending_root}/epoch={epoch}")
-        except Exception as err:  # no pending folder for that epoch
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-
-    def _all_pending(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(TOPIC_SCHEMA).parquet(f"{self.pending_root}/epoch=*")
-        except Exception as err:  # nothing was ever held back
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        self.store.init()
-        incoming = batch.select(*TOPIC_SCHEMA.fieldNames())
-        held = self._pending(spark, epoch_id - 1)
-        if held is not None:
-            incoming = incoming.unionByName(held)
-        incoming = spread(incoming).persist()
-        try:
-            newest = incoming.agg(F.max(F.unix_micros("published_at"))).first()[0]
-            if newest is None:
-                return
-            closed_before = batch_of(F.timestamp_micros(F.lit(newest - self.allowance_micros)))
-            closed = incoming.where(batch_of(F.col("published_at")) < closed_before)
-            stamp = self.now() if self.now else None
-            self.store.commit(judge_deliveries(closed), stamp, self.on_step)
-            still_open = incoming.where(batch_of(F.col("published_at")) >= closed_before)
-            still_open.write.mode("overwrite").parquet(f"{self.pending_root}/epoch={epoch_id}")
-        finally:
-            incoming.unpersist()
-
-    def flush(self, spark: SparkSession) -> int:
-        """Commit every held-back window (after the stream has stopped).
-
-        Older pending folders only hold windows that were committed since or
-        are still pending, and committed windows are skipped, so reading all of
-        them is safe.
-        """
+    def _commit(self, messages: DataFrame, step: int) -> None:
         self.store.init()
-        held = self._all_pending(spark)
-        if held is None:
-            return 0
-        stamp = self.now() if self.now else None
-        return self.store.commit(judge_deliveries(held), stamp, self.on_step)
+        self.store.commit(judge_deliveries(messages), self.now() if self.now else None, self.on_step)
 
 
 def start_topic_ingest(
     deliveries: DataFrame,
-    handler: TopicIngest,
+    handler: ClosedWindows,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
@@ -122,29 +61,25 @@ def start_topic_ingest(
 def run_until_caught_up(
     spark: SparkSession,
     deliveries: Callable[[], DataFrame],
-    handler: TopicIngest,
+    handler: ClosedWindows,
     checkpoint: str,
-    max_restarts: int = 10,
+    ended: bool = False,
+    restart_after: Callable[[Exception], bool] = lambda error: False,
 ) -> None:
-    """Consume everything available, restarting from the checkpoint after a failure, then flush.
+    """Consume everything available; if the topic has ``ended``, commit its last windows too.
 
-    ``deliveries`` builds a fresh streaming frame for each start.
+    ``deliveries`` builds a new streaming frame for each start.  After an error
+    that ``restart_after`` accepts, the stream starts again from its checkpoint.
     """
-    attempts = 0
-    while True:
-        query = start_topic_ingest(deliveries(), handler, checkpoint, available_now=True)
-        try:
-            query.awaitTermination()
-            break
-        except Exception:
-            attempts += 1
-            if attempts > max_restarts:
-                raise
-    while True:
-        try:
-            handler.flush(spark)
-            return
-        except Exception:
-            attempts += 1
-            if attempts > max_restarts:
-                raise
+
+    def consume() -> None:
+        start_topic_ingest(deliveries(), handler, checkpoint, available_now=True).awaitTermination()
+
+    for work in (consume, lambda: handler.finish(spark)) if ended else (consume,):
+        while True:
+            try:
+                work()
+                break
+            except Exception as error:
+                if not restart_after(error):
+                    raise

@@ -9,22 +9,22 @@ from provenant.schemas import LINEAGE_STORE_SCHEMA
 
 
 def store_of(spark, runs):
-    rows = [(i + 1, "0", run, "a3f9c12", 10, 0, "2026-04-26 10:00:00") for i, run in enumerate(runs)]
+    """A store with one row for each run; a (run, version) pair sets the version too."""
+    pairs = [r if isinstance(r, tuple) else (r, 0) for r in runs]
+    rows = [(i + 1, str(v), run, f"sha{v}", 7, v, "2031-02-03 04:05:06") for i, (run, v) in enumerate(pairs)]
     return spark.createDataFrame(rows, LINEAGE_STORE_SCHEMA)
 
 
-def test_insert_and_query_by_run_id(spark):
-    rows = L.lineage_by_run(store_of(spark, ["run_abc123"]), "run_abc123").collect()
-    assert len(rows) == 1
-    assert tuple(rows[0])[:3] == ("run_abc123", "a3f9c12", 0)
+def test_a_run_is_found_in_every_version_that_it_spans(spark):
+    store = store_of(spark, [("run_x", 3), ("run_X", 3), ("run_x", 4), ("run_x ", 4)])
+    found = L.lineage_by_run(store, "run_x").collect()
+    assert sorted((r.delta_version, r.git_sha) for r in found) == [(3, "sha3"), (4, "sha4")]
 
 
-def test_insert_and_query_by_version(spark):
-    assert L.lineage_by_version(store_of(spark, ["run_abc123", "run_def456"]), 0).count() == 2
-
-
-def test_query_missing_run_id_on_empty_store(spark):
-    assert L.lineage_by_run(store_of(spark, []), "run_doesnotexist").count() == 0
+def test_a_version_lists_its_own_rows_and_keeps_stored_repeats(spark):
+    store = store_of(spark, [("run_x", 1), ("run_y", 2), ("run_y", 2), ("run_z", 3)])
+    assert [r.run_id for r in L.lineage_by_version(store, 2).collect()] == ["run_y", "run_y"]
+    assert L.lineage_by_version(store, 5).isEmpty()
 
 
 def test_reports_nest_rows_in_id_order(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import rows_of_spark, same_rows
 from provenant.jobs import ingest as I
+from provenant.jobs import streams as S
 from provenant.jobs import topic as T
 from provenant.plans.ingest import topic_backfill
 from provenant.plans.store import VersionedStore
@@ -71,9 +72,12 @@ def test_stream_equals_backfill_with_stops(spark, sf0001, backfilled):
     root = new_run_folder(spark, "test-stream")
     store = VersionedStore(spark, root + "/store")
     hook = I.stop_after("dead_letters", "records", "lineage", "history")
-    handler = TopicIngest(store, on_step=hook)
     path = os.path.join(sf0001, "topic_messages.parquet")
-    run_until_caught_up(spark, lambda: read_topic_stream(spark, path), handler, root + "/checkpoint")
+    handler = TopicIngest(store, partitions_of(read_topic(spark, path)), on_step=hook)
+    run_until_caught_up(
+        spark, lambda: read_topic_stream(spark, path), handler, root + "/checkpoint",
+        ended=True, restart_after=lambda error: "StopRequested after" in str(error),
+    )
     assert hook.remaining == []
     for a, b in zip(tables(store), tables(backfilled)):
         assert same_rows(a, b)
@@ -84,26 +88,94 @@ def test_interrupted_commit_is_invisible_until_replayed(spark, sf0001):
     topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
     with pytest.raises(I.StopRequested):
         topic_backfill(store, topic, on_step=I.stop_after("lineage"))
-    assert store.records() is None and store.newest_version() is None
+    assert store.records().isEmpty() and store.dead_letters().isEmpty() and store.newest_version() is None
     topic_backfill(store, topic)
     assert store.newest_version() is not None
     assert store.records().count() == store.records().dropDuplicates(["src_partition", "src_offset"]).count()
 
 
-def test_multi_trigger_stream_holds_open_windows(spark, sf0001, tmp_path):
-    # The topic is split into several files so the stream sees several triggers.
+def partitions_of(topic):
+    return topic.select("src_partition").distinct().count()
+
+
+def keys_of(store):
+    stored = store.records().select("src_partition", "src_offset")
+    dead = store.dead_letters().select("original_record.src_partition", "original_record.src_offset")
+    return sorted(map(tuple, stored.union(dead).collect()))
+
+
+def distinct_keys(topic):
+    return sorted(map(tuple, topic.select("src_partition", "src_offset").distinct().collect()))
+
+
+def land(topic, folder, column, name):
+    """Write the topic as one file for each value of ``column``, in its order."""
+    for value in sorted(r[0] for r in topic.select(column).distinct().collect()):
+        part = topic.where(F.col(column) == value).select("src_partition", "src_offset", "published_at", "payload")
+        part.coalesce(1).write.parquet(f"{folder}/{name}{value}")
+
+
+@pytest.mark.parametrize("cut", ["time", "partition"])
+def test_a_stream_in_many_triggers_equals_one_run(spark, sf0001, tmp_path, cut, backfilled):
     topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
-    landing = str(tmp_path / "landing")
-    ordered = topic.withColumn("_part", F.ntile(4).over(Window.orderBy("published_at")))
-    for k in range(1, 5):
-        ordered.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(f"{landing}/chunk={k}")
+    chunk = F.ntile(4).over(Window.orderBy("published_at")) if cut == "time" else F.col("src_partition")
+    land(topic.withColumn("chunk", chunk), tmp_path, "chunk", "chunk=")
     root = new_run_folder(spark, "test-triggers")
     store = VersionedStore(spark, root + "/store")
-    handler = TopicIngest(store)
+    run_until_caught_up(
+        spark, lambda: read_topic_stream(spark, str(tmp_path), max_files_per_trigger=1),
+        TopicIngest(store, partitions_of(topic)), root + "/checkpoint", ended=True,
+    )
+    for a, b in zip(tables(store), tables(backfilled)):
+        assert same_rows(a, b)
 
-    def stream():
-        return read_topic_stream(spark, landing, max_files_per_trigger=1)
 
-    run_until_caught_up(spark, stream, handler, root + "/checkpoint")
-    flagship = T.build_lineage(spark, sf0001).select(*FIXED)
-    assert same_rows(rows_of_spark(store.lineage_rows().select(*FIXED)), rows_of_spark(flagship))
+def test_messages_after_an_early_end_are_still_stored(spark, sf0001, tmp_path):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    half = topic.withColumn("half", F.pmod("src_offset", F.lit(2)))  # both halves have messages of every window
+    root = new_run_folder(spark, "test-early-end")
+    store = VersionedStore(spark, root + "/store")
+    for k in (0, 1):
+        land(half.where(F.col("half") == k), tmp_path, "half", "half=")
+        run_until_caught_up(
+            spark, lambda: read_topic_stream(spark, str(tmp_path)), TopicIngest(store, partitions_of(topic)),
+            root + "/checkpoint", ended=True,
+        )
+    assert keys_of(store) == distinct_keys(topic)
+    versions = [r[0] for r in store.versions().orderBy("version").select("version").collect()]
+    assert versions == list(range(len(versions)))
+
+
+def test_a_backfill_over_a_grown_topic_adds_what_is_new(spark, sf0001):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    store = VersionedStore(spark, new_run_folder(spark, "test-grown") + "/store")
+    topic_backfill(store, topic.where("src_offset % 3 = 0"))
+    topic_backfill(store, topic)
+    assert keys_of(store) == distinct_keys(topic)
+
+
+def test_an_orphaned_commit_stays_invisible(spark, sf0001):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    store = VersionedStore(spark, new_run_folder(spark, "test-orphan") + "/store")
+    with pytest.raises(I.StopRequested):
+        topic_backfill(store, topic, on_step=I.stop_after("lineage"))
+    later = topic.where("src_offset % 2 = 0")
+    topic_backfill(store, later)
+    assert keys_of(store) == distinct_keys(later)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [S.stream_quality_windows, S.reject_rate_alerts, S.stream_commit_activity, S.run_ingest_sessions,
+     S.event_time_hourly_metrics, S.message_stream_source],
+)
+def test_monitors_do_not_depend_on_triggers(spark, sf0001, tmp_path, job, monkeypatch):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    once = rows_of_spark(job(spark, sf0001))
+    land(topic, tmp_path, "src_partition", "part=")
+    monkeypatch.setattr(S, "_topic_stream", lambda *_: read_topic_stream(spark, str(tmp_path), max_files_per_trigger=1))
+    assert same_rows(rows_of_spark(job(spark, sf0001)), once)
+    if job is S.message_stream_source:
+        assert len(once) == len(distinct_keys(topic))
+    if job is S.stream_quality_windows:
+        assert sum(r[1] for r in once) == len(distinct_keys(topic))
