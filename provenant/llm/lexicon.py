@@ -14,9 +14,10 @@ import heapq
 import io
 import json
 import os
+import re
 import tempfile
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -32,6 +33,9 @@ LEXICON_WORDS = 100_000
 # How the vocabulary cuts text into words before merging.
 SPLIT = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same for ASCII text, where the standard library's expressions are faster.
+SPLIT_ASCII = r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+
 
 class Lexicon:
     """A minimal acyclic transducer from byte strings to numbers 0, 1, 2, ... in sorted order, and their token ids.
@@ -133,16 +137,28 @@ class Lexicon:
 
 @dataclass
 class Vocabulary:
-    """Token ids, merge ranks and special tokens of a byte-level BPE vocabulary."""
+    """Tokens, merges and special tokens of a byte-level BPE vocabulary.
+
+    ``ranks`` gives the rank of each pair of token ids that can be joined (see
+    ``pair``), and ``joined`` the id of the result by rank.
+    """
 
-    ids: dict[bytes, int]
-    ranks: dict[tuple[bytes, bytes], int]
+    tokens: dict[int, bytes]
+    ranks: dict[int, int]
+    joined: list[int]
     special: dict[str, int]
-    tokens: dict[int, bytes] = field(init=False)
+
     LONG = 200  # bytes from which a heap pays off
 
     def __post_init__(self):
-        self.tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.single = {token[0]: i for i, token in self.tokens.items() if len(token) == 1}
+        tokens = self.tokens | {i: t.encode() for t, i in self.special.items()}
+        self.bytes_of = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.digits_of = [*map(str, range(len(self.bytes_of)))]
+
+    @staticmethod
+    def pair(a: int, b: int) -> int:
+        return a << 32 | b
 
     @classmethod
     def parse(cls, text: str) -> Vocabulary:
@@ -151,51 +167,57 @@ class Vocabulary:
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        raw = lambda shown: bytes(map(byte_of.__getitem__, shown))
         described = json.loads(text)
         special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in described["model"]["merges"])
-        ids = {raw(t): i for t, i in described["model"]["vocab"].items() if t not in special}
-        return cls(ids, {(raw(a), raw(b)): k for k, (a, b) in enumerate(pairs)}, special)
+        ids = {t: i for t, i in described["model"]["vocab"].items() if t not in special}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in described["model"]["merges"]]
+        return cls(
+            {i: bytes(map(byte_of.__getitem__, t)) for t, i in ids.items()},
+            {cls.pair(ids[a], ids[b]): k for k, (a, b) in enumerate(merges)},
+            [ids[a + b] for a, b in merges],
+            special,
+        )
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of a word: always join the adjacent pair of least rank, the leftmost first."""
-        if len(word) > self.LONG:
-            return self._merge_long(word)
-        parts = [word[k : k + 1] for k in range(len(word))]
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        parts = [*map(self.single.__getitem__, word)]
+        if len(parts) > self.LONG:
+            return self._merge_long(parts)
+        rank, never, joined = self.ranks.get, len(self.joined), self.joined
+        ranks = [rank(a << 32 | b, never) for a, b in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < never:
             k = ranks.index(least)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            del ranks[k]
+            parts[k] = new = joined[least]
+            del parts[k + 1], ranks[k]
             if k:
-                ranks[k - 1] = rank((parts[k - 1], parts[k]), never)
+                ranks[k - 1] = rank(parts[k - 1] << 32 | new, never)
             if k < len(ranks):
-                ranks[k] = rank((parts[k], parts[k + 1]), never)
-        return [self.ids[p] for p in parts]
+                ranks[k] = rank(new << 32 | parts[k + 1], never)
+        return parts
 
-    def _merge_long(self, word: bytes) -> list[int]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same with the candidate pairs in a heap: n log n steps for n bytes."""
-        parts: list[bytes | None] = [word[k : k + 1] for k in range(len(word))]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        rank = self.ranks.get
-        heap = [(r, k, a, b) for k, (a, b) in enumerate(zip(parts, parts[1:])) if (r := rank((a, b))) is not None]
-        heapq.heapify(heap)
+        heap: list[tuple[int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < len(parts) and (r := self.ranks.get(self.pair(parts[left], parts[right]))) is not None:
+                heapq.heappush(heap, (r, left))
+
+        for k in range(len(parts) - 1):
+            offer(k, k + 1)
         while heap:
-            _, k, a, b = heapq.heappop(heap)
+            r, k = heapq.heappop(heap)
             right = after[k]
-            if parts[k] != a or right == len(parts) or parts[right] != b:
+            if parts[k] < 0 or right == len(parts) or self.ranks.get(self.pair(parts[k], parts[right])) != r:
                 continue  # one side has been joined to something else since
-            parts[k], parts[right] = a + b, None
-            after[k] = right = after[right]
-            if right < len(parts):
-                before[right] = k
-                if (r := rank((a + b, parts[right]))) is not None:
-                    heapq.heappush(heap, (r, k, a + b, parts[right]))
-            if (left := before[k]) >= 0 and (r := rank((parts[left], a + b))) is not None:
-                heapq.heappush(heap, (r, left, parts[left], a + b))
-        return [self.ids[p] for p in parts if p is not None]
+            parts[k], parts[right] = self.joined[r], -1
+            after[k] = after[right]
+            if after[k] < len(parts):
+                before[after[k]] = k
+            offer(before[k], k)
+            offer(k, after[k])
+        return [p for p in parts if p >= 0]
 
 
 def _about(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
@@ -214,14 +236,14 @@ def _about(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
 class Encoder:
     """Encodes texts with a lexicon for frequent words and exact merges for the rest."""
 
-    REMEMBERED = 200_000  # words whose ids a worker keeps at once, about
+    REMEMBERED = 400_000  # words whose ids a worker keeps at once, about
     CHARACTERS = 500_000  # of texts that are encoded together
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words = regex.compile(SPLIT)
+        self.words, self.ascii_words = regex.compile(SPLIT).findall, re.compile(SPLIT_ASCII).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
         """Token ids of each text. Texts are taken some at a time, so that their new words are looked up together."""
@@ -232,12 +254,11 @@ class Encoder:
                 yield [*chain.from_iterable(map(self.seen.__getitem__, words))]
 
     def _cut(self, text: str) -> list[str]:
-        if not self.special:
-            return self.words.findall(text)
-        pieces = self.special.split(text)
+        words = self.ascii_words if text.isascii() else self.words
+        pieces = self.special.split(text) if self.special else [text]
         if len(pieces) == 1:
-            return self.words.findall(text)
-        return [w for k, piece in enumerate(pieces) for w in ([piece] if k % 2 else self.words.findall(piece))]
+            return words(text)
+        return [w for k, piece in enumerate(pieces) for w in ([piece] if k % 2 else words(piece))]
 
     def _learn(self, words: set[str]) -> None:
         if len(self.seen) > self.REMEMBERED:
@@ -247,10 +268,10 @@ class Encoder:
         for word, data, ids in zip(new, raw, self.lexicon.look_up(raw)):
             if word in self.vocabulary.special:
                 ids = [self.vocabulary.special[word]]
-            self.seen[word] = self.vocabulary.merge(data) if ids is None else ids
+            self.seen[word] = tuple(self.vocabulary.merge(data) if ids is None else ids)
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def frequent_words(documents: DataFrame, most: int) -> list[str]:
@@ -283,7 +304,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, lexicon_words: i
     """
     return _encoded(
         documents, tokenizer_json, lexicon_words, "doc_id long, ids array<int>, decoded string",
-        lambda ids, decoded: {"ids": ids, "decoded": decoded},
+        lambda _, ids, decoded: {"ids": ids, "decoded": decoded},
     )
 
 
@@ -301,7 +322,7 @@ def _encoded(documents: DataFrame, tokenizer_json: str, lexicon_words: int, sche
         encoder = _encoders[name]
         rows = []
         for ids in encoder.encode(texts_of(batch)):
-            rows.append(columns(ids, encoder.decode(ids)))
+            rows.append(columns(encoder.vocabulary, ids, encoder.decode(ids)))
         return {"doc_id": batch.column("doc_id")} | {c: [r[c] for r in rows] for c in schema_columns}
 
     schema_columns = [part.split()[0] for part in schema.split(", ")][1:]
@@ -314,8 +335,10 @@ def token_digests(documents: DataFrame, tokenizer_json: str, lexicon_words: int
     return _encoded(
         documents, tokenizer_json, lexicon_words,
         "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
-        lambda ids, decoded: {
-            "n_tokens": len(ids), "ids_sha256": digest(",".join(map(str, ids))), "decoded_sha256": digest(decoded),
+        lambda vocabulary, ids, decoded: {
+            "n_tokens": len(ids),
+            "ids_sha256": digest(",".join(map(vocabulary.digits_of.__getitem__, ids))),
+            "decoded_sha256": digest(decoded),
         },
     )
 
