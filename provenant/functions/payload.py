@@ -49,8 +49,3 @@ def is_json_object(text: Column) -> Column:
 def payload_text(payload: Column) -> Column:
     """Decode a binary payload as UTF-8 text, unchanged (null stays null)."""
     return payload.cast("string")
-
-
-def encode_message(*cols: str) -> Column:
-    """Encode columns as one UTF-8 JSON object, keeping nulls as JSON null."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

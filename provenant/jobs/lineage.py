@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from provenant.operators import audit as A
 from provenant.operators import lineage as L
 from provenant.sources.dataset import read_commit_log, read_records
 from provenant.sources.lineage_store import read_lineage_store
+from provenant.plans.lineage_table import LineageTable
 from provenant.plans.repair import repair_lineage_table
 from provenant.workspace import new_run_folder, table_path
 
@@ -85,3 +87,22 @@ def lineage_repair_merge(spark: SparkSession, tables_dir: str, now: dt.datetime
     history = read_commit_log(spark, table_path(tables_dir, "commit_log"))
     repair_lineage_table(spark, table, records, history, now)
     return read_lineage_store(spark, table)
+
+
+def lineage_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert the lineage of every stored record into a new lineage table; incomplete rows are refused."""
+    records = read_records(spark, table_path(tables_dir, "dataset_records"))
+    log = read_commit_log(spark, table_path(tables_dir, "commit_log"))
+    sizes = records.groupBy("dataset_version").agg(F.count(F.lit(1)).alias("row_count"))
+    times = log.select(
+        F.col("version").alias("dataset_version"),
+        F.date_format(F.to_utc_timestamp("committed_at", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("processed_at"),
+    )
+    rows = (
+        records.select("dataset_version", "run_id", "git_sha").distinct()
+        .join(sizes, "dataset_version").join(times, "dataset_version", "left")
+        .withColumn("delta_version", F.col("dataset_version"))
+        .withColumn("batch_id", F.col("dataset_version").cast("string"))
+    )
+    table = LineageTable(spark, f"{new_run_folder(spark, 'lineage-append')}/lineage").init()
+    return table.append(rows)
