@@ -149,12 +149,19 @@ class Vocabulary:
     special: dict[str, int]
 
     LONG = 200  # bytes from which a heap pays off
+    WIDTHS = (8, 12, 16, 24)  # bytes of the words that are merged together
 
     def __post_init__(self):
         self.single = {token[0]: i for i, token in self.tokens.items() if len(token) == 1}
         tokens = self.tokens | {i: t.encode() for t, i in self.special.items()}
         self.bytes_of = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.digits_of = [*map(str, range(len(self.bytes_of)))]
+        pairs = np.fromiter(self.ranks, np.int64, len(self.ranks))
+        order = np.argsort(pairs)
+        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self._pair_ranks = np.append(np.fromiter(self.ranks.values(), np.int64, len(order))[order], len(self.joined))
+        self._joined = np.array(self.joined, np.int64)
+        self._byte_ids = np.array([self.single.get(b, -1) for b in range(256)])
 
     @staticmethod
     def pair(a: int, b: int) -> int:
@@ -195,6 +202,53 @@ class Vocabulary:
                 ranks[k] = rank(new << 32 | parts[k + 1], never)
         return parts
 
+    def merge_many(self, words: list[bytes]) -> list[list[int]]:
+        """``merge`` of each word. Words of similar length take each step together, one row of an array for each."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        merged: list[list[int]] = [[]] * len(words)
+        shortest = 1
+        for width in self.WIDTHS:
+            here = np.flatnonzero((size >= shortest) & (size <= width))
+            if len(here):
+                for k, ids in zip(here.tolist(), self._merge_rows([words[k] for k in here.tolist()], size[here], width)):
+                    merged[k] = ids
+            shortest = width + 1
+        for k in np.flatnonzero(size >= shortest).tolist():
+            merged[k] = self.merge(words[k])
+        return merged
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids; pairs that never join, and pairs with an id of -1, rank last."""
+        pairs = np.where(right < 0, -1, left << 32 | right)
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], len(self.joined))
+
+    def _merge_rows(self, words: list[bytes], size: np.ndarray, width: int) -> Iterator[list[int]]:
+        column = np.arange(width)
+        text = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8).reshape(-1, width)
+        parts = np.where(column < size[:, None], self._byte_ids[text], -1)
+        ranks = np.full(parts.shape, len(self.joined))
+        ranks[:, :-1] = self._ranks_of(parts[:, :-1], parts[:, 1:])
+        done, count, rows = parts.copy(), size.copy(), np.arange(len(words))
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(rows)), at]
+            live = least < len(self.joined)
+            if not live.all():
+                done[rows[~live]] = parts[~live]
+                rows, parts, ranks, at, least = rows[live], parts[live], ranks[live], at[live], least[live]
+            every, new = np.arange(len(rows)), self._joined[least]
+            moved = column[:-1] > at[:, None]
+            parts[:, :-1] = np.where(moved, parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(moved | (column[:-1] == at[:, None]), ranks[:, 1:], ranks[:, :-1])
+            parts[:, -1], ranks[:, -1] = -1, len(self.joined)
+            parts[every, at] = new
+            ranks[every, at] = self._ranks_of(new, parts[every, at + 1])
+            inner = np.flatnonzero(at)
+            ranks[inner, at[inner] - 1] = self._ranks_of(parts[inner, at[inner] - 1], new[inner])
+            count[rows] -= 1
+        return (ids[:n] for ids, n in zip(done.tolist(), count.tolist()))
+
     def _merge_long(self, parts: list[int]) -> list[int]:
         """The same with the candidate pairs in a heap: n log n steps for n bytes."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
@@ -237,7 +291,7 @@ class Encoder:
     """Encodes texts with a lexicon for frequent words and exact merges for the rest."""
 
     REMEMBERED = 400_000  # words whose ids a worker keeps at once, about
-    CHARACTERS = 500_000  # of texts that are encoded together
+    CHARACTERS = 2_000_000  # of texts that are encoded together
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
@@ -265,10 +319,12 @@ class Encoder:
             self.seen = {}
         new = [*(words - self.seen.keys())]
         raw = [w.encode() for w in new]
-        for word, data, ids in zip(new, raw, self.lexicon.look_up(raw)):
-            if word in self.vocabulary.special:
-                ids = [self.vocabulary.special[word]]
-            self.seen[word] = tuple(self.vocabulary.merge(data) if ids is None else ids)
+        known = self.lexicon.look_up(raw)
+        merged = iter(self.vocabulary.merge_many([data for data, ids in zip(raw, known) if ids is None]))
+        for word, ids in zip(new, known):
+            self.seen[word] = tuple(next(merged) if ids is None else ids)
+        for word in words & self.vocabulary.special.keys():
+            self.seen[word] = (self.vocabulary.special[word],)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -284,7 +340,7 @@ def frequent_words(documents: DataFrame, most: int) -> list[str]:
 def ship_lexicon(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, most: int) -> str:
     """Build the lexicon of ``documents`` and send it to all executors; returns the file's name there."""
     words = [w.encode() for w in frequent_words(documents, most)]
-    lexicon = Lexicon.build({w: vocabulary.merge(w) for w in words})
+    lexicon = Lexicon.build(dict(zip(words, vocabulary.merge_many(words))))
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{os.urandom(8).hex()}.bin")
     lexicon.save(path)
     spark.sparkContext.addFile(path)
