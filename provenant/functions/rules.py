@@ -55,13 +55,13 @@ def out_of_range(column: str = "value", low: float = VALUE_LOW, high: float = VA
     )
 
 
-def default_rules() -> list[Rule]:
+def default_rules(low: float = VALUE_LOW, high: float = VALUE_HIGH) -> list[Rule]:
     """The measurement rules: required cell name, run id and value, then the range."""
     return [
         Rule("missing_cell_name", missing_text("cell_name", MISSING_CELL_NAME)),
         Rule("missing_run_id", missing_text("run_id", MISSING_RUN_ID)),
         Rule("missing_value", missing_value()),
-        Rule("out_of_range", out_of_range()),
+        Rule("out_of_range", out_of_range(low=low, high=high)),
     ]
 
 

@@ -136,6 +136,16 @@ def reprocess_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reprocess_closure(_records(spark, tables_dir))
 
 
+def latest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current value of every cell, tool and metric, and the run and commit that it comes from."""
+    return M.latest_measurements(_snapshot(spark, tables_dir))
+
+
+def outlier_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, commits and tool versions in which outlying measurements are over-represented."""
+    return M.outlier_attribution(_snapshot(spark, tables_dir))
+
+
 def run_drift_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose mean drifts from all earlier runs of the same cell, tool and metric."""
     return M.run_drift(_snapshot(spark, tables_dir))

@@ -135,6 +135,11 @@ def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and value types that payloads really carry, known or not."""
+    return Q.payload_fields(_topic(spark, tables_dir))
+
+
 def message_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message once, with its payload decoded as UTF-8 text (static read)."""
     return (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provenant.functions.times import parse_instant
 from provenant.operators.sequence import dense_sequence
 
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
@@ -128,6 +129,49 @@ def outlier_scores(messages: DataFrame, model: DataFrame, keys: list[str], thres
     )
 
 
+def latest_measurements(rows: DataFrame) -> DataFrame:
+    """Per (cell, tool, metric): the record with the latest event time.
+
+    Records without a readable time are older than all others; ties go to the
+    greatest version, then source position.  One maximum per group, combined
+    on the map side, so that a hot cell costs no more than another.
+    """
+    keys = ["cell_name", "tool", "metric"]
+    shown = ["value", "event_time", "tool_version", "run_id", "git_sha", "dataset_version"]
+    order = ["event_time", "dataset_version", "src_partition", "src_offset"]
+    timed = rows.withColumn("event_time", parse_instant(F.col("timestamp")))
+    newest = timed.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in shown if c not in order])).alias("newest"))
+    return newest.select(*keys, *[F.col(f"newest.{c}") for c in shown])
+
+
+def outlier_attribution(rows: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Runs, commits and tool versions with their share of outlying records, and that share against the overall one.
+
+    Each record is scored against the median model of its own (cell, metric);
+    records without a score are left out.  Records are counted once per
+    combination of the factors, which are then added up factor by factor.
+    """
+    keys = ["cell_name", "metric"]
+    scored = outlier_scores(rows, median_model(rows, keys), keys, threshold).where(F.col("score").isNotNull())
+    counts = (
+        scored.groupBy("run_id", "git_sha", "tool", "tool_version")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("outlier").alias("outliers"))
+        .checkpoint(eager=True)
+    )
+    records, outliers = counts.agg(F.sum("records"), F.sum("outliers")).first()
+    factor = lambda name, tool: F.struct(F.lit(name).alias("factor"), tool.alias("tool"), F.col(name).alias("level"))
+    no_tool = F.lit(None).cast("string")
+    factors = F.array(factor("run_id", no_tool), factor("git_sha", no_tool), factor("tool_version", F.col("tool")))
+    share = F.col("outliers") / F.col("records")
+    return (
+        counts.select(F.inline(factors), "records", "outliers")
+        .groupBy("factor", "tool", "level")
+        .agg(F.sum("records").alias("records"), F.sum("outliers").alias("outliers"))
+        .withColumn("share", share)
+        .withColumn("lift", F.col("share") / F.lit(outliers / records) if outliers else F.lit(None).cast("double"))
+    )
+
+
 def run_drift(rows: DataFrame, min_baseline_runs: int = 3, threshold: float = 3.0) -> DataFrame:
     """Runs whose mean differs from all earlier runs of the same (cell, tool, metric).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provenant.functions.payload import parse_payload, payload_text
+from provenant.functions.payload import is_json_object, parse_payload, payload_text
 from provenant.functions.rules import Rule, default_rules, errors_of
 from provenant.functions.times import batch_of
 from provenant.schemas import PAYLOAD_FIELDS, RECORD_FIELDS
@@ -81,6 +81,52 @@ def judged_messages(
     return judged
 
 
+def _type_of_text(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "VOID")
+        .when(value.startswith("{"), "OBJECT")
+        .when(value.startswith("["), "ARRAY")
+        .when(value.isin("true", "false"), "BOOLEAN")
+        .when(value.try_cast("double").isNotNull(), "DOUBLE")
+        .otherwise("STRING")
+    )
+
+
+def payload_fields(deliveries: DataFrame) -> DataFrame:
+    """Per top-level key of the payloads and type of its value: how many messages carry it, and since when.
+
+    Finds renamed, mistyped and unknown fields, which parsing ignores.  Where a
+    payload repeats a key, the last value counts.  Typed parsing refuses objects
+    that repeat a key inside a nested one; there the type is read off the
+    value's text, so that a string holding a number counts as a number.
+    """
+    text = payload_text(F.col("payload"))
+    types_of = lambda value_type, name: F.transform(
+        F.map_entries(F.from_json(text, f"map<string, {value_type}>")),
+        lambda e: F.struct(e["key"].alias("field"), name(e["value"]).alias("type")),
+    )
+    typed = F.coalesce(types_of("variant", F.schema_of_variant), types_of("string", _type_of_text))
+    last = F.filter("fields", lambda e, k: ~F.exists(F.slice("fields", k + 2, F.size("fields")), lambda later: later["field"] == e["field"]))
+    messages = (
+        deliveries.select(*MESSAGE_KEY, "published_at", F.when(is_json_object(text), typed).alias("fields"))
+        .dropDuplicates(MESSAGE_KEY)
+        .select("published_at", F.inline(last))
+    )
+    kind = (
+        F.when(F.col("type").isNull() | (F.col("type") == "VOID"), "null")
+        .when(F.col("type").startswith("OBJECT"), "object")
+        .when(F.col("type").startswith("ARRAY"), "array")
+        .when(F.col("type") == "STRING", "string")
+        .when(F.col("type") == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+    return (
+        messages.groupBy("field", kind.alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("published_at").alias("first_seen"), F.max("published_at").alias("last_seen"))
+        .select("field", "json_type", F.col("field").isin(*PAYLOAD_FIELDS).alias("known"), "messages", "first_seen", "last_seen")
+    )
+
+
 def side_of(is_valid: Column) -> Column:
     return F.when(is_valid, F.lit("valid")).otherwise(F.lit("invalid"))
 

@@ -40,7 +40,8 @@ from pyspark.sql import types as T
 
 from provenant.functions.times import clock_reading, plain_clock_text
 from provenant.operators import lineage as L
-from provenant.operators.quality import ERROR_SEPARATOR
+from provenant.functions.rules import Rule
+from provenant.operators.quality import ERROR_SEPARATOR, with_errors
 from provenant.schemas import PAYLOAD_SCHEMA, RECORD_SCHEMA
 
 HISTORY_SCHEMA = T.StructType(
@@ -57,6 +58,8 @@ HISTORY_SCHEMA = T.StructType(
 APPEND_OPERATION = "WRITE"
 # History operation of a micro-batch that had no valid message (no version).
 SKIP_OPERATION = "SKIP"
+# History operation of a version made of recovered dead letters.
+REDRIVE_OPERATION = "REDRIVE"
 
 # Steps after which an optional hook is called (used to test recovery).
 STEPS = ("dead_letters", "batch_summary", "records", "lineage", "history")
@@ -141,7 +144,10 @@ class VersionedStore:
 
     def _committed(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(f"{self.layout.tables[table]}, commit_id long").parquet(self.path(table))
-        return rows.join(self.history().select("commit_id").distinct(), "commit_id", "left_semi")
+        # Commits up to the newest in the history are complete. What an interrupted one left has a higher number and
+        # is not even listed, so that its replay can replace the files while this frame is in use.
+        newest = self.history().agg(F.max("commit_id")).first()[0]
+        return rows.where(F.col("commit_id").between(0, -1 if newest is None else newest))
 
     def records(self) -> DataFrame:
         """Committed records of all versions."""
@@ -152,8 +158,23 @@ class VersionedStore:
         return self._committed("lineage")
 
     def dead_letters(self) -> DataFrame:
-        """Dead letters of committed micro-batches (batch_id as text)."""
-        return self._committed("dead_letters")
+        """Dead letters of committed micro-batches (batch_id as text), without those recovered since."""
+        letters, recovered = self._committed("dead_letters"), self._recovered()
+        if recovered is None:
+            return letters
+        same = [letters[f"original_record.{k}"] == recovered[k] for k in self.layout.message_key]
+        return letters.join(recovered, same, "left_anti")
+
+    def _recovered(self) -> DataFrame | None:
+        """Records that were dead letters once; None if there was no redrive. Only their commits' folders are read."""
+        redrives = self.history().where(F.col("operation") == REDRIVE_OPERATION).select("commit_id").collect()
+        return self._committed("records").where(F.col("commit_id").isin([r[0] for r in redrives])) if redrives else None
+
+    def recovered(self, version: int) -> DataFrame:
+        """The records of a version that a redrive appended, each with the ``error`` it was dead-lettered with."""
+        key = self.layout.message_key
+        errors = self._committed("dead_letters").select(*[F.col(f"original_record.{k}") for k in key], "error")
+        return self.records().where(F.col("dataset_version") == version).join(errors, [*key])
 
     def batch_summary(self) -> DataFrame:
         """Per micro-batch and commit: total, valid, invalid and the version that was created."""
@@ -178,7 +199,7 @@ class VersionedStore:
         commits = history.join(again.select("batch_id").distinct(), "batch_id", "left_semi").select("commit_id").distinct()
         key = [*self.layout.message_key]
         stored = self.records().join(commits, "commit_id", "left_semi").select(*key)
-        dead = self.dead_letters().join(commits, "commit_id", "left_semi").select(*[F.col(f"original_record.{k}") for k in key])
+        dead = self._committed("dead_letters").join(commits, "commit_id", "left_semi").select(*[F.col(f"original_record.{k}") for k in key])
         return fresh.unionByName(again.join(stored.union(dead), key, "left_anti"))
 
     def commit(
@@ -261,6 +282,51 @@ class VersionedStore:
         finally:
             judged.unpersist()
 
+    def redrive(
+        self,
+        rules: list[Rule],
+        now: dt.datetime | None = None,
+        on_step: Callable[[str], None] | None = None,
+    ) -> int | None:
+        """Judge the dead letters again by ``rules`` and append those that pass as one new version.
+
+        Returns the version, or None if all letters still fail.  The letters
+        stay on disk; readers leave out the recovered ones as soon as the
+        version is in the history, so a stop midway loses and repeats nothing.
+        """
+        stamp = clock_reading(now)
+        newest, last_commit = self.history().agg(F.max("version"), F.max("commit_id")).first()
+        version = 0 if newest is None else newest + 1
+        commit_id = 0 if last_commit is None else last_commit + 1
+        passed = with_errors(self.dead_letters().select("original_record.*"), rules).where("is_valid")
+        if passed.isEmpty():
+            return None
+
+        for table in ("dead_letters", "batch_summary"):  # an interrupted commit may have left rows there
+            self._overwrite(self.spark.createDataFrame([], self.layout.tables[table]), table, commit_id)
+        self._overwrite(passed.withColumn("dataset_version", F.lit(version)), "records", commit_id)
+        if on_step:
+            on_step("records")
+
+        written = self.spark.read.schema(self.layout.tables["records"]).parquet(f"{self.path('records')}/commit_id={commit_id}")
+        rows = written.count()
+        per_run = L.resolve_code_version(written, self.layout.lineage_keys).select(
+            "*",
+            F.lit(None).alias("batch_id"),
+            F.lit(version).alias("dataset_version"),
+            F.lit(rows).alias("row_count"),
+            F.lit(plain_clock_text(stamp)).alias("processed_at"),
+        )
+        self._overwrite(per_run, "lineage", commit_id)
+        if on_step:
+            on_step("lineage")
+
+        entry = (version, stamp, REDRIVE_OPERATION, None, rows, commit_id)
+        self.spark.createDataFrame([entry], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("history"))
+        if on_step:
+            on_step("history")
+        return version
+
     # --------------------------------------------------------------- output
 
     def lineage_rows(self) -> DataFrame:
