@@ -23,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,10 +331,26 @@ class Encoder:
 
 
 def frequent_words(documents: DataFrame, most: int) -> list[str]:
-    """The ``most`` frequent words of all texts, cut as the vocabulary cuts them; ties in code point order."""
+    """The ``most`` frequent words of all texts, cut as the vocabulary cuts them.
+
+    Words are counted exactly and fall into levels of about equal counts.  Only
+    the sizes of the levels and the chosen words reach the driver.  Which words
+    of the last level still fit is left open.
+    """
     word = F.explode(F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0))).alias("word")
-    counts = documents.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = documents.select(word).groupBy("word").agg(F.floor(F.log2(F.count(F.lit(1))) * 8).alias("level"))
+    counts = counts.persist(StorageLevel.DISK_ONLY)
+    try:
+        room, last = most, -1
+        for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
+            if size > room:
+                last = level
+                break
+            room -= size
+        chosen = counts.where(F.col("level") > last).collect() + counts.where(F.col("level") == last).limit(room).collect()
+        return [r.word for r in chosen]
+    finally:
+        counts.unpersist()
 
 
 def ship_lexicon(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, most: int) -> str:

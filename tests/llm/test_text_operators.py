@@ -34,6 +34,23 @@ def test_token_ids_equal_those_of_the_tokenizers_library(spark, vocabulary_file)
         assert rows[k].ids == ids and rows[k].decoded == library.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def test_frequent_words_are_the_most_frequent_up_to_the_limit(spark):
+    rows = documents(spark, ["a" + " a" * 40 + " b" * 9 + " c d e", None, "", " b c"])
+    assert set(lexicon.frequent_words(rows, 2)) == {" a", " b"}
+    some = lexicon.frequent_words(rows, 4)
+    assert len(some) == 4 and {" a", " b", " c"} < set(some)
+    assert set(lexicon.frequent_words(rows, 100)) == {"a", " a", " b", " c", " d", " e"}
+    assert lexicon.frequent_words(rows.limit(0), 5) == []
+
+
+def test_merging_many_words_equals_merging_each(vocabulary_file):
+    with open(vocabulary_file, encoding="utf-8") as file:
+        vocabulary = lexicon.Vocabulary.parse(file.read())
+    words = [b"", b"a", b" the", b"aaaaaaa", " größer".encode(), b" internationalisation", b"xyz" * 30, b"\n\n", b"ab" * 150]
+    assert vocabulary.merge_many(words) == [vocabulary.merge(w) for w in words]
+    assert vocabulary.merge_many([]) == []
+
+
 def test_lexicon_finds_its_words_only_and_shares_endings(tmp_path):
     words = [a + b for a in ("work", "talk", "walk", "") for b in ("ing", "ed", "s")]
     entries = {w.encode(): [k, k + 1] for k, w in enumerate(words)}
