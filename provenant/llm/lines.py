@@ -1,16 +1,13 @@
-"""Remove passages that a document shares with an earlier one, by aligning the two line by line.
-
-Each line that occurs in several documents links its later documents to the
-first one, never all of them to each other, so a passage in a million documents
-gives a million pairs.  The lines of a pair are aligned as a patience diff does
-it: lines that match one to one are put in order by the longest increasing
-sequence of their places.  Unbroken runs of aligned lines with enough words are
-deleted from the later document.
+"""Remove passages that a document shares with an earlier one, line by line.
+
+A run is a stretch of lines with just enough words for a passage.  Every shared
+passage is made up of runs, so it is found by looking up, for each run of a
+document, the first document that has the same run.  Documents are never
+compared in pairs: a passage in a million documents gives a few rows for each.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -26,117 +23,111 @@ from provenant.workspace import shared_root
 FEWEST_WORDS = 50
 
 
-def worded_lines(text: str) -> list[tuple[int, int, int]]:
-    """Line number, hash and word count of each line with a word.
+def runs_of(text: str, fewest_words: int) -> list[tuple[int, int, bool, int, int]]:
+    """Runs of ``text`` as (place, hash, counted, first line number, last line number).
+
+    The runs follow each other: each adds a line at the end of the one before
+    or drops its first line, and has ``fewest_words`` or more.  Together they
+    cover every stretch of lines with that many words.  Lines without a word
+    are passed over.
 
-    The k-th occurrence of a line in a text hashes differently from the others,
-    so that repeated lines match one to one between two texts.
+    The hash of a run's first occurrence is that of its lines.  A later one has
+    two rows: one with the same hash, not ``counted``, and one whose hash
+    depends on how many came before, which only texts with as many share.
     """
-    found, seen = [], Counter()
+    numbers, hashes, words = [], [], []
     for number, line in enumerate(text.encode().split(b"\n")):
-        if words := len(line.split()):
-            found.append((number, xxh64_intdigest(line, seen[line]) - (1 << 63), words))
-            seen[line] += 1
+        if size := len(line.split()):
+            numbers.append(number)
+            hashes.append(xxh64_intdigest(line))
+            words.append(size)
+    if sum(words) < fewest_words:
+        return []
+    lines = memoryview(np.array(hashes, np.uint64).tobytes())
+    found, seen = [], Counter()
+    first, size, place = 0, 0, 0
+    for last, more in enumerate(words):
+        size += more
+        while size >= fewest_words:
+            run = lines[8 * first : 8 * last + 8]
+            key = xxh64_intdigest(run)
+            if seen[key]:
+                found.append((place, key - (1 << 63), False, numbers[first], numbers[last]))
+            found.append((place, xxh64_intdigest(run, seen[key]) - (1 << 63), True, numbers[first], numbers[last]))
+            seen[key] += 1
+            place += 1
+            if size - words[first] < fewest_words:
+                break
+            size -= words[first]
+            first += 1
     return found
 
 
-def line_table(documents: DataFrame) -> DataFrame:
-    """Lines with a word as (doc_id, place, number, line, words); ``place`` counts such lines from 0, ``number`` all lines."""
+def run_table(documents: DataFrame, fewest_words: int) -> DataFrame:
+    """Runs of all documents; ``version`` tells texts with the same doc_id apart."""
+    names = ("place", "run", "counted", "first", "last")
 
     def work(batch: pa.RecordBatch) -> dict:
-        rows = [
-            (doc_id, place, number, line, words)
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch))
-            for place, (number, line, words) in enumerate(worded_lines(text))
-        ]
-        names = ("doc_id", "place", "number", "line", "words")
-        return {name: [r[k] for r in rows] for k, name in enumerate(names)}
-
-    source = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return map_batches(source, work, "doc_id long, place int, number int, line long, words int")
-
-
-def longest_increasing(values: list[int]) -> list[int]:
-    """Positions of a longest strictly increasing subsequence, found by patience sorting."""
-    tops, at, before = [], [], []
-    for k, value in enumerate(values):
-        pile = bisect_left(tops, value)
-        before.append(at[pile - 1] if pile else -1)
-        tops[pile : pile + 1], at[pile : pile + 1] = [value], [k]
-    k, found = at[-1] if at else -1, []
-    while k >= 0:
-        found.append(k)
-        k = before[k]
-    return found[::-1]
-
-
-def common_blocks(own: list[int], other: list[int], words: list[int], fewest_words: int) -> list[tuple[int, int]]:
-    """Aligned blocks of ``fewest_words`` or more, each as the positions of its first and last line in the lists.
-
-    ``own`` rises and holds the places of matching lines in the later document,
-    ``other`` their places in the earlier one.
-    """
-    if sum(words) < fewest_words:
-        return []
-    blocks: list[list[int]] = []
-    for k in longest_increasing(other):
-        if blocks and (own[k], other[k]) == (own[blocks[-1][1]] + 1, other[blocks[-1][1]] + 1):
-            blocks[-1][1] = k
-            blocks[-1][2] += words[k]
-        else:
-            blocks.append([k, k, words[k]])
-    return [(first, last) for first, last, size in blocks if size >= fewest_words]
+        found = [runs_of(text, fewest_words) for text in texts_of(batch)]
+        sizes = [len(runs) for runs in found]
+        rows = [*zip(*(run for runs in found for run in runs))] or [()] * len(names)
+        ids = {name: np.repeat(batch.column(name).to_numpy(), sizes) for name in ("doc_id", "version")}
+        return ids | dict(zip(names, rows))
+
+    source = documents.where("doc_id is not null and text is not null")
+    source = source.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    return map_batches(source, work, "doc_id long, version long, place int, run long, counted boolean, first int, last int")
 
 
 def shared_passages(documents: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """Per document with lines to delete: doc_id and ``spans``, the first and last line number of each passage."""
+    """Per text with lines to delete: doc_id, version and ``spans``, the first and last line number of each passage."""
     shared_root(documents.sparkSession)
-    lines = line_table(documents).distinct()
-    first = lines.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = lines.join(first.where("first_id < last_id"), "line").drop("last_id").checkpoint()
-    pairs = shared.where("doc_id > first_id").select("doc_id", "first_id").distinct()
-    own = shared.drop("first_id").join(pairs, "doc_id")
-    other = shared.select(F.col("doc_id").alias("first_id"), "line", F.col("place").alias("other_place"))
-    matches = (
-        own.join(other, ["first_id", "line"])
-        .select("doc_id", "first_id", "place", "other_place", "number", "words")
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "first_id", "place", "other_place")
+    runs = run_table(documents, fewest_words).distinct()
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = (
+        runs.join(first.where("first_id < last_id"), "run")
+        .where("doc_id > first_id")
+        .select("doc_id", "version", "place", "counted", "first", "last")
+        .repartition("doc_id", "version")
+        .sortWithinPartitions("doc_id", "version", "place")
     )
-    schema = "doc_id long, spans array<struct<first: int, last: int>>"
 
-    def align(batches):
-        for table, _ in whole_groups(batches, ["doc_id"]):
-            doc_id, first_id, place, other_place, number, words = (c.to_numpy() for c in table.columns)
-            turns = np.flatnonzero((doc_id[1:] != doc_id[:-1]) | (first_id[1:] != first_id[:-1])) + 1
-            found: dict[int, list[dict]] = {}
-            for a, b in zip([0, *turns.tolist()], [*turns.tolist(), len(doc_id)]):
-                blocks = common_blocks(place[a:b].tolist(), other_place[a:b].tolist(), words[a:b].tolist(), fewest_words)
-                if blocks:
-                    spans = [{"first": int(number[a + i]), "last": int(number[a + j])} for i, j in blocks]
-                    found.setdefault(int(doc_id[a]), []).extend(spans)
-            yield {"doc_id": [*found], "spans": [*found.values()]}
+    def connect(batches):
+        for table, bounds in whole_groups(batches, ["doc_id", "version"]):
+            place, first, last = (table.column(c).to_numpy() for c in ("place", "first", "last"))
+            # Runs that follow each other are one passage.  It stays if the text only repeats itself in it.
+            turns = np.union1d(bounds[:-1], np.flatnonzero(np.diff(place) > 1) + 1)
+            counted = np.logical_or.reduceat(table.column("counted").to_numpy(), turns)
+            ends = np.append(turns[1:], len(place)) - 1
+            spans: dict[tuple[int, int], list[dict]] = {}
+            ids = zip(*(table.column(c).to_numpy()[turns[counted]].tolist() for c in ("doc_id", "version")))
+            for key, a, b in zip(ids, first[turns[counted]].tolist(), last[ends[counted]].tolist()):
+                spans.setdefault(key, []).append({"first": a, "last": b})
+            yield {"doc_id": [k[0] for k in spans], "version": [k[1] for k in spans], "spans": [*spans.values()]}
 
-    return map_stream(matches, align, schema)
+    return map_stream(shared, connect, "doc_id long, version long, spans array<struct<first: int, last: int>>")
 
 
 def delete_shared_passages(documents: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``documents`` with the passages deleted that an earlier document (one of lower doc_id) has too.
 
     Adds ``deleted``, the spans of line numbers.  All rows and columns stay; a
-    document that is nothing but shared passages keeps an empty text.  Blocks
-    under ``fewest_words`` stay, so stock phrases are left alone.  Rows without
-    text or doc_id are unchanged, and rows with the same doc_id never lose
-    lines to each other.
+    document that is nothing but shared passages keeps an empty text.  Passages
+    under ``fewest_words`` stay, so stock phrases are left alone.  A passage
+    that a document repeats is deleted as often as an earlier one has it.  Rows
+    without text or doc_id are unchanged, and rows with the same doc_id never
+    lose lines to each other.
     """
-    spans = shared_passages(documents, fewest_words).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    spans = shared_passages(documents, fewest_words).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")
+    )
     left = F.filter(
         F.split("text", "\n", -1),
         lambda line, number: ~F.exists("_spans", lambda span: number.between(span["first"], span["last"])),
     )
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return (
-        documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
+        documents.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
         .withColumn("text", text)
         .select(*documents.columns, F.col("_spans").alias("deleted"))
     )

@@ -83,16 +83,20 @@ def test_shared_passages_leave_the_later_document(spark):
     assert found[7] is None and found[8] == ""
 
 
-def test_longest_increasing_subsequence_is_longest():
-    draw = random.Random(2)
-    for _ in range(50):
-        values = [draw.randrange(12) for _ in range(9)]
-        best = [1] * 9
-        for k in range(9):
-            best[k] = 1 + max((best[j] for j in range(k) if values[j] < values[k]), default=0)
-        found = lines.longest_increasing(values)
-        assert len(found) == max(best) and found == sorted(found)
-        assert all(values[a] < values[b] for a, b in zip(found, found[1:]))
+def left_of(spark, texts):
+    """The lines that are left of each text; doc_ids count from 1."""
+    rows = [(k, "\n".join(t), None) for k, t in enumerate(texts, 1)]
+    found = {r.doc_id: r.text for r in lines.delete_shared_passages(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    return [found[k].split("\n") if found[k] else [] for k in range(1, len(texts) + 1)]
+
+
+def made_up_line(name, words):
+    return " ".join(f"{name}{k}" for k in range(words))
+
+
+def test_a_passage_is_found_though_each_of_its_lines_occurs_earlier(spark):
+    a, b, c = (made_up_line(name, 20) for name in "abc")
+    assert left_of(spark, [[a], [b], [c], [a, b, c], ["own", a, b, c]]) == [[a], [b], [c], [a, b, c], ["own"]]
 
 
 @pytest.mark.parametrize("limit", [4096, 10])
