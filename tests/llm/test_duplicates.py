@@ -99,6 +99,16 @@ def test_a_passage_is_found_though_each_of_its_lines_occurs_earlier(spark):
     assert left_of(spark, [[a], [b], [c], [a, b, c], ["own", a, b, c]]) == [[a], [b], [c], [a, b, c], ["own"]]
 
 
+def test_passages_are_found_in_any_order_and_between_repeated_lines(spark):
+    p, q = ([made_up_line(f"{name}{k}w", 20) for k in range(3)] for name in "pq")
+    assert left_of(spark, [[*p, "between", *q], ["own", *q, "other", *p]]) == [[*p, "between", *q], ["own", "other"]]
+    start, short, end = made_up_line("s", 30), "four words in all", made_up_line("e", 30)
+    assert left_of(spark, [[start, short, end], [short, "own", start, short, end]])[1] == [short, "own"]
+    # The long line w is in two passages, each from another document.
+    a, b, c, d, w = (made_up_line(name, 60) for name in "abcdw")
+    assert left_of(spark, [[a, w, b], [c, w, d], [a, w, b, "own", c, w, d]])[2] == ["own"]
+
+
 @pytest.mark.parametrize("limit", [4096, 10])
 def test_similar_vectors_against_brute_force(spark, limit):
     draw = np.random.default_rng(3)
