@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.llm import lexicon, lines, mixing, simhash, toxicity
-from provenant.llm.text import WORD, read_table
+from provenant.llm.text import WORD, read_table, with_row_hash
 from provenant.workspace import new_run_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,17 +29,20 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, most_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(COLUMNS)
+    """One document of each group of near duplicates: the one with the least doc_id, or one without if none has any."""
+    return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, most_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The words that the mix takes from each document, with a row for each time that it is taken."""
-    pieces = mixing.mix(docs).where("taken > 0").select("doc_id", F.explode("pieces").alias("piece"))
+    docs = with_row_hash(docs.select(COLUMNS))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_hash").alias("key")
+    pieces = mixing.mix(docs, keep=("row_hash",)).where("taken > 0").select(key, F.explode("pieces").alias("piece"))
     words = F.slice(F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)), F.col("piece.first") + 1, F.col("piece.words"))
     return (
-        docs.join(pieces, "doc_id")
+        docs.withColumn("key", key)
+        .dropDuplicates(["key"])  # equal rows have the same words, and each has its own pieces
+        .join(pieces, "key")
         .withColumn("text", F.when(F.col("piece.words") == F.regexp_count("text", F.lit(WORD)), F.col("text")).otherwise(F.array_join(words, "")))
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .select(COLUMNS)

@@ -77,7 +77,7 @@ def word_positions(documents: DataFrame, total: int, seed: int) -> DataFrame:
     and add the words of the earlier buckets.
     """
     buckets = 1 << max(0, (total // 1_000_000).bit_length())
-    keyed = documents.withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
+    keyed = documents.withColumn("key", F.xxhash64(F.coalesce("doc_id", "row"), F.lit(seed)))
     keyed = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
@@ -95,6 +95,7 @@ def mix(
     most_repeats: int = MOST_REPEATS,
     slots: int = SLOTS,
     seed: int = 0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per row of ``documents``: doc_id, source, size (words), source_size, target, and ``pieces``.
 
@@ -102,12 +103,13 @@ def mix(
     document, as (pass, first word, number of words), one for each pass over
     the source in which it is taken; ``taken`` is their sum.  Null and blank
     texts have no words and no pieces.  Rows with the same doc_id are mixed
-    one by one.  The number of sources must fit into the driver.
+    one by one; ``keep`` names columns of ``documents`` that the result has too,
+    to tell them apart.  The number of sources must fit into the driver.
     """
     spark = documents.sparkSession
     shared_root(spark)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sized = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size)
+    sized = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size, *keep)
     sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_repeats).orderBy(F.col("source").isNull(), "source").collect()
@@ -140,7 +142,7 @@ def mix(
     )
     taken = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     return placed.join(pieces, "row", "left").select(
-        "doc_id", "source", "size", "source_size", "target", taken, "pieces"
+        "doc_id", "source", "size", "source_size", "target", taken, "pieces", *keep
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from provenant.llm.groups import connected_components, shared_keys_in_blocks, spanning_links, whole_groups
-from provenant.llm.text import map_batches, map_stream, read_table, texts_of
+from provenant.llm.text import map_batches, map_stream, read_table, texts_of, with_row_hash
 from provenant.workspace import shared_root
 
 MOST_BITS = 3
@@ -44,14 +44,15 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: doc_id and its fingerprint as a signed 64-bit number. A null text counts as empty."""
+def fingerprints(documents: DataFrame, shingle_words: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per row: ``keys`` (whole numbers) and the fingerprint as a signed 64-bit number. A null text counts as empty."""
 
     def work(batch: pa.RecordBatch) -> dict:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts_of(batch)), np.uint64, batch.num_rows)
-        return {"doc_id": batch.column("doc_id"), "bits": found.view(np.int64)}
+        return {key: batch.column(key) for key in keys} | {"bits": found.view(np.int64)}
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, bits long")
+    schema = ", ".join(f"{name} long" for name in (*keys, "bits"))
+    return map_batches(documents.select(*(F.col(key).cast("long") for key in keys), "text"), work, schema)
 
 
 def _anchors(word: Column) -> Column:
@@ -114,6 +115,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, most_bits: int
     )
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
+    """One row of each group of near duplicates, unchanged: the one with the least doc_id.
+
+    Rows without doc_id come after all others, and stay if their group has no
+    other row.  Rows with the same doc_id are told apart by their contents, so
+    different texts stay and of equal rows one does.
+    """
+    shared_root(documents.sparkSession)
+    hashed = with_row_hash(documents)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_hash").alias("key")
+    prints = fingerprints(hashed, shingle_words, ("doc_id", "row_hash"))
+    firsts = prints.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), key)).alias("first"))
+    # Ids rise with the order of the rows, so the least id of a component is that of the row to keep.
+    firsts = firsts.orderBy("first", "bits").select(F.monotonically_increasing_id().alias("id"), "bits", "first.key").checkpoint()
+    components = connected_components(link_fingerprints(firsts.select("id", "bits"), most_bits))
+    later = components.where("node != component").select(F.col("node").alias("id"))
+    kept = firsts.join(later, "id", "left_anti").select("key")
+    return hashed.withColumn("key", key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*documents.columns)
+
+
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole document table, on shingles of three words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

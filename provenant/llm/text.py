@@ -26,6 +26,11 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add ``row_hash``, a hash of all columns. Rows share it, together with doc_id, only if they are copies of each other."""
+    return rows.withColumn("row_hash", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
+
+
 def map_stream(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition; it yields columns of values for the fields of ``schema``."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
