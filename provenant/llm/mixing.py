@@ -5,7 +5,8 @@ in whose stretch of the cumulative weights the n-th golden-ratio point falls.
 These points are spread so evenly that every stretch of the mix, not only the
 whole, follows the weights.  The r-th slot of a source reads the r-th block of
 its words, with its documents in shuffled order; after the last block the
-source starts over.
+source starts over.  Slots need not divide a target evenly: last slots, the
+final one cut short, bring every source to exactly its target.
 """
 
 from __future__ import annotations
@@ -126,15 +127,25 @@ def mix(
         "row", "source_no", "start", end.alias("end"),
         F.explode(F.sequence(F.floor(F.col("start") / slot_words), F.floor((end - 1) / slot_words))).alias("block"),
     )
-    counts = sources.select("source_no", F.ceil(F.col("source_size") / slot_words).alias("blocks")).where("blocks > 0")
-    drawn = schedule(spark, [t[3] for t in numbered], slot_words).join(F.broadcast(counts), "source_no").select(
-        "source_no", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("pass")
-    ).where(F.col("pass") < most_repeats)
+    # A target is ``passes`` whole passes over the source and the first ``rest`` words of another.
+    counts = sources.where("source_size > 0").select(
+        "source_no", "source_size", F.ceil(F.col("source_size") / slot_words).alias("blocks"),
+        F.floor(F.round("target") / F.col("source_size")).alias("passes"), (F.round("target") % F.col("source_size")).cast("long").alias("rest"),
+    )
+    counts = counts.withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / slot_words))
+    drawn = schedule(spark, [t[3] for t in numbered], slot_words).select("source_no", "rank").checkpoint()
+    reached = counts.join(drawn.groupBy("source_no").agg(F.count("rank").alias("drawn")), "source_no", "left").fillna(0, ["drawn"])
+    last = reached.where("drawn < slots").select("source_no", F.explode(F.sequence("drawn", F.col("slots") - 1)).alias("rank"))
+    drawn = drawn.union(last).join(F.broadcast(counts), "source_no").where("rank < slots").select(
+        "source_no", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("pass"),
+        F.when(F.floor(F.col("rank") / F.col("blocks")) < F.col("passes"), F.col("source_size")).otherwise(F.col("rest")).alias("stop"),
+    )
     first = F.greatest("start", F.col("block") * slot_words)
-    words = F.least("end", (F.col("block") + 1) * slot_words) - first
+    words = F.least("end", (F.col("block") + 1) * slot_words, "stop") - first
     # The blocks of a pass are taken in order, so a document's words in it are one stretch.
     pieces = (
         blocks.join(drawn, ["source_no", "block"])
+        .where(words > 0)
         .groupBy("row", "pass")
         .agg(F.min(first - F.col("start")).alias("first"), F.sum(words).alias("words"))
         .groupBy("row")

@@ -81,6 +81,17 @@ def test_mix_follows_targets(spark):
     assert mixing.mix(table.limit(0)).isEmpty()
 
 
+def test_sources_smaller_than_a_slot_reach_their_target(spark):
+    sizes = {"a": [700] * 30, "b": [30] * 3, "c": [1]}
+    rows = [("w " * n, s) for s, ns in sizes.items() for n in ns]
+    table = spark.createDataFrame([(k, t, None, s, 0) for k, (t, s) in enumerate(rows)], DOCUMENTS)
+    for slots in (3, 40, 100_000):
+        mixed = mixing.mix(table, slots=slots).collect()
+        for source in sizes:
+            own = [r for r in mixed if r.source == source]
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5, (slots, source)
+
+
 def test_lookup_table_is_even_and_stable():
     names = [f"s{k}" for k in range(10)]
     table = sharding.lookup_table(names, 1009)
