@@ -70,27 +70,36 @@ def with_features(urls: DataFrame) -> DataFrame:
 def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, most_labelled: int = MOST_LABELLED) -> DataFrame:
     """``urls`` (with a column ``url``) plus host, path, rule, verdict and ``blocked`` (the trees' vote from 0 to 1).
 
-    The trees are trained on the URLs that a rule decides, at most
-    ``most_labelled`` of them, the same ones on each run.  If the rules give
-    examples of one verdict only, all other URLs get that verdict; without any
-    example they are allowed.
+    The trees are trained on different URLs that a rule decides, at most
+    ``most_labelled`` of them, the same ones on each run.  Half of the places
+    are for each verdict, and weights restore the verdicts' shares.  How often
+    a host ending was blocked is counted over all URLs that a rule decides.  If
+    the rules give examples of one verdict only, all other URLs get that
+    verdict; without any example they are allowed.
     """
     shared_root(urls.sparkSession)
-    ruled = with_features(with_parts(urls)).withColumn("match", matching_rule(rules))
-    examples = ruled.where("match is not null").select(
+    with_match = lambda rows: with_features(with_parts(rows)).withColumn("match", matching_rule(rules))
+    ruled = with_match(urls)
+    known = with_match(urls.select("url").distinct()).where("match is not null").select(
         "url", "suffix", *FEATURES[:-1], (F.col("match.verdict") == "block").cast("double").alias("label")
     )
-    examples = examples.orderBy(F.xxhash64("url"), "url").limit(most_labelled).checkpoint()
-    verdicts = [r.label for r in examples.select("label").distinct().collect()]
-    if len(verdicts) < 2:
-        vote = F.lit(verdicts[0] if verdicts else 0.0)
-        voted = ruled.withColumn("blocked", vote)
+    endings = known.groupBy("suffix").agg(F.sum("label").alias("blocks"), F.count("label").alias("urls")).checkpoint()
+    total = endings.agg(F.sum("blocks").alias("blocks"), F.sum("urls").alias("urls")).first()
+    sizes = {1.0: total.blocks or 0, 0.0: (total.urls or 0) - (total.blocks or 0)}
+    if not all(sizes.values()):
+        voted = ruled.withColumn("blocked", F.lit(1.0 if sizes[1.0] else 0.0))
     else:
-        # One row for each host ending among the examples, so at most ``most_labelled`` rows.
-        endings = examples.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked"))
-        add_ending = lambda rows: rows.join(F.broadcast(endings), "suffix", "left").fillna(0.5, ["suffix_blocked"])
+        places = most_labelled // 2
+        blocked, allowed = (
+            known.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(places)
+            .withColumn("weight", F.lit(max(1.0, size / places)))
+            for label, size in sizes.items()
+        )
+        examples = blocked.union(allowed).checkpoint()
+        endings = endings.select("suffix", ((F.col("blocks") + 1) / (F.col("urls") + 2)).alias("suffix_blocked"))
+        add_ending = lambda rows: rows.join(endings, "suffix", "left").fillna(0.5, ["suffix_blocked"])
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, maxMemoryInMB=64).fit(vector.transform(add_ending(examples)))
+        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, maxMemoryInMB=64, weightCol="weight").fit(vector.transform(add_ending(examples)))
         voted = trees.transform(vector.transform(add_ending(ruled)))
         voted = voted.withColumn("blocked", vector_to_array("probability")[1])
     verdict = F.coalesce("match.verdict", F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))

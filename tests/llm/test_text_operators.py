@@ -124,6 +124,17 @@ def test_url_rules_and_trees(spark):
     assert urls.judge(table.limit(0)).isEmpty()
 
 
+def test_url_trees_know_all_host_endings_whatever_the_sample(spark):
+    # Made-up hosts: all known pages of the b hosts are blocked, those of the a hosts allowed.
+    draw = random.Random(8)
+    path = lambda: "".join(draw.choices("abcdefgh0123", k=draw.randint(1, 12)))
+    known = [f"http://{h}{k}.com/{lang}/{path()}" for k in range(60) for h, lang in (("b", "de"), ("a", "fr"))]
+    asked = [f"http://{h}{k}.com/xx/{path()}" for k in range(60) for h in "ab"]
+    rows = [(u,) for u in known + asked + known[:2] * 100]
+    found = {r.url: r.verdict for r in urls.judge(spark.createDataFrame(rows, "url string"), most_labelled=40).collect()}
+    assert all(found[u] == ("block" if u.startswith("http://b") else "allow") for u in asked)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages that differ in their syllables.
     draw = random.Random(5)
