@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from provenant.workspace import table_path
+from provenant.workspace import shared_root, table_path
 
 # A word is a run of characters other than the six ASCII white-space characters.
 # ``bytes.split()`` cuts UTF-8 text at exactly the same places.
@@ -26,6 +26,17 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def some_ids(labels: DataFrame, documents: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the doc_ids that both tables have, the same ones on each run.
+
+    Only ids are shuffled.  The result is small enough to be sent to all
+    executors, so that a scan of the documents can pick the texts.
+    """
+    shared_root(documents.sparkSession)
+    known = labels.select("doc_id").join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).checkpoint()
+
+
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """Add ``row_hash``, a hash of all columns. Rows share it, together with doc_id, only if they are copies of each other."""
     return rows.withColumn("row_hash", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))

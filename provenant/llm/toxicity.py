@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provenant.llm.text import is_held_out, map_batches, read_table, texts_of
+from provenant.llm.text import is_held_out, map_batches, read_table, some_ids, texts_of
 
 THRESHOLD = 0.3
 MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on, at most
@@ -125,17 +125,26 @@ def _association(n1, n0, all1, all0):
     )
 
 
-def fit(labelled: DataFrame, most_labelled: int = MOST_LABELLED, n_features: int = FEATURES) -> Classifier:
-    """Fit a classifier on ``labelled`` (doc_id, text, toxic).
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """Texts of at most ``most`` documents that ``labels`` (doc_id, toxic) covers, with their labels.
 
-    At most ``most_labelled`` rows are used, the same ones on each run.  The
-    ``n_features`` features with the strongest association enter the model.
+    Documents are picked by id before any text is read, and written once for
+    all steps of the training.  Of rows that share a doc_id, one counts.
+    """
+    labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = labels.join(F.broadcast(some_ids(labels, documents, most)), "doc_id")
+    rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).checkpoint()
+
+
+def fit(labelled: DataFrame, n_features: int = FEATURES) -> Classifier:
+    """Fit a classifier on the rows of ``labelled`` (text, toxic); see ``labelled_texts`` for a bounded number of them.
+
+    The ``n_features`` features with the strongest association enter the model.
     Without a labelled row of each class, the score is the share of toxic rows
     (a half if there are none).
     """
-    usable = labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("int"))
-    chosen = usable.select("doc_id", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "doc_id").limit(most_labelled)
-    rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    rows = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int"))
 
     def count(batch: pa.RecordBatch) -> dict:
         seen, toxic = Counter(), Counter()
@@ -193,7 +202,7 @@ def drop_toxic(documents: DataFrame, classifier: Classifier, threshold: float =
 def fit_on_tables(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Classifier:
     """Fit on the labelled documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out("doc_id")).select("doc_id", "toxic")
-    return fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return fit(labelled_texts(documents, labels))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

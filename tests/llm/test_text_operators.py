@@ -184,3 +184,12 @@ def test_toxicity_does_not_depend_on_who_is_mentioned(spark):
     left = toxicity.drop_toxic(documents(spark, ["a grobbel christians", "green table", None, ""]), classifier)
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3]
     assert 0 <= toxicity.fit(labelled.limit(0)).score("") <= 1
+
+
+def test_labelled_texts_are_bounded_whatever_rows_repeat(spark):
+    rows = documents(spark, [f"text {k}" for k in range(40)] + [None]).union(documents(spark, ["other text"] * 30))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)] + [(3, 1), (5, None)], "doc_id long, toxic int")
+    chosen = toxicity.labelled_texts(rows, labels, most=25).collect()
+    assert 24 <= len(chosen) == len({r.doc_id for r in chosen}) <= 25 and all(r.toxic == r.doc_id % 2 and r.text for r in chosen)
+    assert sorted(chosen) == sorted(toxicity.labelled_texts(rows, labels, most=25).collect())
+    assert toxicity.labelled_texts(rows, labels.limit(0)).isEmpty()
