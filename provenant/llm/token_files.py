@@ -15,7 +15,6 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from provenant.operators.sequence import running_aggregate
 from provenant.workspace import new_run_folder
 
 BLOCK = 1024  # ids
+TOGETHER = 1 << 17  # ids that are packed at once, about
 IDS_PER_FILE = 1 << 24
 END_OF_TEXT = 2
 
@@ -48,38 +48,50 @@ def block_ends(sizes: np.ndarray) -> np.ndarray:
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     """Pack the ids of consecutive documents: ``words``, ``escapes``, and the word at which each block starts."""
-    ids = ids.astype(np.uint64)
-    ends = block_ends(sizes)
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
+    ends = np.append(0, block_ends(sizes))
+    cuts = [0, *np.searchsorted(ends, np.arange(TOGETHER, ends[-1], TOGETHER)).tolist(), len(ends) - 1]
+    packed = [_pack_blocks(ids[ends[a] : ends[b]].astype(np.uint64), ends[a : b + 1] - ends[a]) for a, b in zip(cuts, cuts[1:]) if a < b]
+    words, escapes, blocks = ([part[k] for part in packed] for k in range(3))
+    before = np.cumsum([0, *map(len, words)]).tolist()
+    words = np.concatenate([*words, np.zeros(0, np.uint64)])
+    escaped = np.flatnonzero(words >> np.uint64(60) == 0)
+    words[escaped] = np.arange(len(escaped), dtype=np.uint64)
+    return {
+        "words": words, "escapes": np.concatenate([*escapes, np.zeros(0, np.uint64)]),
+        "blocks": np.concatenate([*map(np.add, blocks, before), np.zeros(0, np.int64)]),
+    }
+
+
+def _pack_blocks(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, escaped ids and first words of blocks that lie between neighbouring ``ends``."""
+    starts, ends = ends[:-1], ends[1:]
     end = np.repeat(ends, ends - starts)
     here = np.arange(len(ids))
-    selector = np.zeros(len(ids), np.int8)
-    for s in range(1, len(COUNTS)):  # the last that fits holds the most ids
-        wide = ids >> np.uint64(WIDTHS[s]) != 0
-        next_wide = np.minimum.accumulate(np.where(wide, here, len(ids))[::-1])[::-1]
+    easy = int(np.searchsorted(-WIDTHS, -int(ids.max()).bit_length(), "right")) - 1  # fits wherever it is used
+    selector = np.full(len(ids), max(0, easy), np.int8)
+    for s in range(max(1, easy + 1), len(COUNTS)):  # the last that fits holds the most ids
+        wide = np.append(np.flatnonzero(ids >> np.uint64(WIDTHS[s])), len(ids))
+        next_wide = np.repeat(wide, np.diff(wide, prepend=-1))[: len(ids)]
         fits = next_wide >= np.minimum(here + COUNTS[s], end)
         if not fits.any():
             break
         selector[fits] = s
-    taken, at, live = [], starts, np.arange(len(starts))
-    while len(live):  # one word of every block at a time
+    taken, at, live = [], starts, ends
+    while len(at):  # one word of every block at a time
         taken.append(at)
         at = at + COUNTS[selector[at]]
-        more = at < ends[live]
+        more = at < live
         at, live = at[more], live[more]
-    first = np.sort(np.concatenate(taken)) if taken else np.zeros(0, np.int64)
+    first = np.sort(np.concatenate(taken))
     chosen = selector[first]
-    words = np.zeros(len(first), np.uint64)
+    words = chosen.astype(np.uint64) << np.uint64(60)
     for s in range(1, len(COUNTS)):
         rows = np.flatnonzero(chosen == s)
         for k in range(COUNTS[s] if len(rows) else 0):
             source = first[rows] + k
             inside = source < end[first[rows]]
             words[rows[inside]] |= ids[source[inside]] << np.uint64(k * WIDTHS[s])
-        words[rows] |= np.uint64(s) << np.uint64(60)
-    escaped = np.flatnonzero(chosen == 0)
-    words[escaped] = np.arange(len(escaped), dtype=np.uint64)
-    return {"words": words, "escapes": ids[first[escaped]], "blocks": np.searchsorted(first, starts)}
+    return words, ids[first[chosen == 0]], np.searchsorted(first, starts)
 
 
 def unpack(words: np.ndarray, escapes: np.ndarray, blocks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,9 +131,12 @@ def from_bytes(data: bytes) -> dict[str, np.ndarray]:
 
 
 class Encoder:
-    """Encodes with a vocabulary that never joins text across a space, so that each distinct word is encoded once."""
+    """Encodes with a byte-level vocabulary that drops white space, so that each distinct word is encoded once.
+
+    New words are encoded together, with a zero byte between them to tell their ids apart.
+    """
 
-    REMEMBERED = 30_000_000  # characters of words that a worker keeps at once, about
+    REMEMBERED = 1_000_000  # words whose ids a worker keeps at once, about
 
     def __init__(self, description: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
@@ -130,19 +145,31 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.seen: dict[str, list[int]] = {}
-        self.held = 0
+        self.mark = self._ids_of("\0")
+        if len(self.mark) != 1 or len(self._ids_of("\0\n\0")) != 2:
+            raise ValueError("the vocabulary must be byte-level and drop white space")
+        self.seen: dict[str, bytes] = {}
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> bytes:
+        """Token ids as little-endian 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        if new := [*(set(words) - self.seen.keys())]:
-            if self.held > self.REMEMBERED:
-                self.seen, self.held = {}, 0
-                new = [*set(words)]
-            self.held += sum(map(len, new))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.seen[word] = found.ids
-        return chain.from_iterable(map(self.seen.__getitem__, words))
+        if len(self.seen) > self.REMEMBERED:
+            self.seen = {}
+        if new := set(words).difference(self.seen):
+            self._learn([*new])
+        return b"".join(map(self.seen.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if "\0" not in w]
+        ids = self._ids_of("\n\0\n".join([*plain, ""]))
+        ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
+        data = ids.tobytes()
+        self.seen.update(zip(plain, (data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+        if len(plain) < len(words):
+            self.seen.update((w, self._ids_of(w).tobytes()) for w in words if "\0" in w)
 
 
 def write_files(
@@ -175,10 +202,11 @@ def write_files(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder, part, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        end = end_id.to_bytes(4, "little")
         keys, sizes, ids, held = [], [], [], 0
         for batch in batches:
             for key, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                found = np.fromiter(chain(encoder.encode(text), (end_id,)), np.uint32)
+                found = np.frombuffer(encoder.encode(text) + end, "<u4")
                 keys.append(key)
                 sizes.append(len(found))
                 ids.append(found)
