@@ -1,26 +1,19 @@
-"""Exactly-once views of a topic that is read in many triggers.
+"""Whole windows of a topic that is read in many triggers.
 
-Triggers cut a topic at arbitrary places: one may bring one partition only, the
-next may repeat messages of the last.  ``SeenOffsets`` drops repeats however late
-they come, and ``ClosedWindows`` passes on windows of publish time once no
-partition can add to them.
+Triggers cut a topic at arbitrary places, and one may bring one partition only.
+``ClosedWindows`` passes on windows of publish time once no partition can add
+to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.functions.times import MICROS_PER_SECOND, batch_of
 from provenant.schemas import TOPIC_SCHEMA
-from provenant.sources.topic import MESSAGE_KEY
-
-# Offsets are remembered in stretches that end at multiples of this number, so
-# that no task has to look at a whole partition.
-OFFSET_BLOCK = 1 << 20
-
 
 def read_steps(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows under ``path/step=N`` with their step; empty if nothing has been written yet."""
@@ -32,39 +25,6 @@ def read_steps(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-class SeenOffsets:
-    """Remembers which offsets of each partition have been seen, as ranges.
-
-    The ranges grow with the number of gaps and steps, not with the messages.
-    A repeated step sees what it saw the first time.
-    """
-
-    SCHEMA = "src_partition int, block long, first_offset long, last_offset long"
-
-    def __init__(self, root: str):
-        self.path = f"{root.rstrip('/')}/seen"
-
-    def unseen(self, batch: DataFrame, step: int) -> DataFrame:
-        """The messages of ``batch`` that no earlier step has had, each once; remembers them."""
-        earlier = read_steps(batch.sparkSession, self.path, self.SCHEMA).where(F.col("step") < step)
-        block = F.floor(F.col("src_offset") / OFFSET_BLOCK)
-        keys = batch.select(*MESSAGE_KEY).distinct().withColumn("block", block)
-        points = keys.withColumn("last_offset", F.lit(None).cast("long")).unionByName(
-            earlier.select("src_partition", F.col("first_offset").alias("src_offset"), "block", "last_offset")
-        )
-        by_offset = Window.partitionBy("src_partition", "block").orderBy("src_offset", F.col("last_offset").isNull())
-        covered = F.max("last_offset").over(by_offset)
-        new = points.withColumn("covered", covered).where(
-            "last_offset is null and (covered is null or covered < src_offset)"
-        )
-        island = F.col("src_offset") - F.row_number().over(Window.partitionBy("src_partition", "block").orderBy("src_offset"))
-        ranges = new.withColumn("island", island).groupBy("src_partition", "block", "island").agg(
-            F.min("src_offset").alias("first_offset"), F.max("src_offset").alias("last_offset")
-        )
-        ranges.drop("island").write.mode("overwrite").parquet(f"{self.path}/step={step}")
-        return batch.dropDuplicates(MESSAGE_KEY).join(new.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
-
-
 class ClosedWindows:
     """foreachBatch handler that passes on 15-second windows of publish time when they are complete.
 
