@@ -48,7 +48,7 @@ def _digits_order(text):
 
 def tool_version_comparison(rows: DataFrame) -> DataFrame:
     """Per (metric, tool, tool_version 'major.minor'): stats and the change from the previous version."""
-    numbered = rows.where(F.col("tool_version").rlike(r"^[0-9]+\.[0-9]+$"))
+    numbered = rows.where(F.col("tool_version").rlike(r"^[0-9]+\.[0-9]+\z"))
     stats = numbered.groupBy("metric", "tool", "tool_version").agg(
         F.count(F.lit(1)).alias("records"),
         F.avg("value").alias("mean_value"),

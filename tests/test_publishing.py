@@ -1,5 +1,6 @@
 """Messages published from files, and a lineage table of its own."""
 
+import json
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from frames import rows_of_spark, same_rows
 from provenant.functions.times import parse_instant
 from provenant.jobs import files, lineage
+from provenant.operators import files as FO
 from provenant.operators import lineage as L
 from provenant.plans.lineage_table import LineageTable
 from provenant.workspace import new_run_folder
@@ -45,3 +47,19 @@ def test_lineage_of_the_sample_records(spark, sf0001):
 def test_text_after_an_instant_makes_it_unreadable(spark):
     texts = spark.createDataFrame([("2030-01-02 03:04:05",), ("2030-01-02 03:04:05\n",)], "t string")
     assert [r[0] is None for r in texts.select(parse_instant(F.col("t"))).collect()] == [False, True]
+
+
+def test_messages_keep_unknown_keys_and_take_the_stamps(spark):
+    lines = [
+        """{'cell_name':'a','zz':1,"run_id":"old"}""", '{"value": 2.50, "x": {"b": [null, true]}, "x": null, "value": 3}', "no object",
+        '{"m": {"k": 1, "k": 2}, "cell_name": "d", "value": 1}', ' \t{"tool_version": 18.10, "é": "ü\\n"} trailing',
+    ]
+    listing = spark.createDataFrame([("a.json", False)], "file_path string, is_dir boolean").withColumn("modified_at", F.timestamp_seconds(F.lit(1)))
+    rows = spark.createDataFrame([("a.json", k, line) for k, line in enumerate(lines)], "file_path string, line_no int, line string")
+    sent = FO.to_messages(FO.ingest_records(listing, rows, "abc", "now")).orderBy("line_no").collect()
+    found = [json.loads(bytes(r.value)) for r in sent]
+    assert len({m.pop("run_id") for m in found} - {"old"}) == 1
+    assert all((m.pop("git_sha"), m.pop("ingested_at")) == ("abc", "now") for m in found)
+    assert found[0] == {"cell_name": "a", "zz": 1} and found[1] == {"value": 3, "x": None}
+    assert not any(found[2].values()) and (found[3]["cell_name"], found[3]["value"]) == ("d", 1)
+    assert found[4] == {"tool_version": 18.1, "é": "ü\n"}

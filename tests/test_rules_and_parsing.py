@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from provenant.functions.numbers import double_text
 from provenant.functions.payload import is_json_object, parse_payload
 from provenant.functions.times import parse_instant
+from provenant.operators.measurements import tool_version_comparison
 from provenant.operators.quality import with_errors
 
 RULE_CASES = [
@@ -121,3 +122,8 @@ def test_instant_parsing(spark):
         got = None if r.t is None else r.t.strftime("%Y-%m-%d %H:%M:%S.%f")
         want = None if r.want is None else (r.want if "." in r.want else r.want + ".000000")
         assert got == want
+
+
+def test_tool_versions_are_two_numbers_and_nothing_else(spark):
+    rows = spark.createDataFrame([("m", "t", v, 1.0) for v in ("1.0", "1.0\n", "1.10", "1.9", "v1")], "metric string, tool string, tool_version string, value double")
+    assert {r.tool_version for r in tool_version_comparison(rows).collect()} == {"1.0", "1.10", "1.9"}
