@@ -11,6 +11,7 @@ from provenant.operators import audit as A
 from provenant.operators import lineage as L
 from provenant.sources.dataset import read_commit_log, read_records
 from provenant.sources.lineage_store import read_lineage_store
+from provenant.plans.lineage_index import LineageIndex
 from provenant.plans.lineage_table import LineageTable
 from provenant.plans.repair import repair_lineage_table
 from provenant.workspace import new_run_folder, table_path
@@ -44,6 +45,16 @@ def recent_lineage(spark: SparkSession, tables_dir: str, limit: int | None = 20)
     return L.recent_lineage(_store(spark, tables_dir), limit)
 
 
+def lineage_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay the lineage table out for lookups, and look up every run of the dataset and every version of its history."""
+    index = LineageIndex(spark, f"{new_run_folder(spark, 'lineage-index')}/lineage").init()
+    index.insert(_store(spark, tables_dir))
+    runs = read_records(spark, table_path(tables_dir, "dataset_records")).select("run_id").distinct()
+    versions = read_commit_log(spark, table_path(tables_dir, "commit_log")).select(F.col("version").cast("string")).distinct()
+    lookups = runs.select(F.lit("run").alias("kind"), F.col("run_id").alias("lookup_key"))
+    return index.answers(lookups.union(versions.select(F.lit("version"), "version")))
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run with all its lineage rows nested."""
     return L.run_report(_store(spark, tables_dir))

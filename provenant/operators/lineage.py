@@ -89,7 +89,8 @@ def recent_lineage(store: DataFrame, limit: int | None = 20) -> DataFrame:
     return ordered if limit is None else ordered.limit(max(int(limit), 0))
 
 
-def _nested(store: DataFrame, key: str) -> DataFrame:
+def nested_results(store: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: its stored rows in ascending id order."""
     entry = F.struct("id", *[F.col(c) for c in LOOKUP_FIELDS])
     return store.groupBy(key).agg(
         F.transform(
@@ -101,12 +102,12 @@ def _nested(store: DataFrame, key: str) -> DataFrame:
 
 def run_report(store: DataFrame) -> DataFrame:
     """Per run: all its stored lineage rows in ascending id order (the run lookup answer)."""
-    return _nested(store, "run_id")
+    return nested_results(store, "run_id")
 
 
 def version_report(store: DataFrame) -> DataFrame:
     """Per version: the stored lineage rows of that version in ascending id order."""
-    return _nested(store, "delta_version")
+    return nested_results(store, "delta_version")
 
 
 def lineage_sequence(store: DataFrame) -> DataFrame:
