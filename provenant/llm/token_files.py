@@ -15,6 +15,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +173,12 @@ class Encoder:
             self.seen.update((w, self._ids_of(w).tobytes()) for w in words if "\0" in w)
 
 
+@lru_cache(maxsize=1)
+def _encoder(description: str) -> Encoder:
+    """The encoder of this worker, which keeps its words from task to task."""
+    return Encoder(description)
+
+
 def write_files(
     documents: DataFrame, tokenizer_json: str, folder: str, end_id: int = END_OF_TEXT, ids_per_file: int = IDS_PER_FILE
 ) -> DataFrame:
@@ -201,7 +208,7 @@ def write_files(
         return {"file": [name], "documents": [len(keys)], "ids": [int(size.sum())]}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, part, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = _encoder(shared.value), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         keys, sizes, ids, held = [], [], [], 0
         for batch in batches:
