@@ -111,7 +111,7 @@ def shared_passages(documents: DataFrame, fewest_words: int = FEWEST_WORDS) -> D
 def delete_shared_passages(documents: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``documents`` with the passages deleted that an earlier document (one of lower doc_id) has too.
 
-    Adds ``deleted``, the spans of line numbers.  All rows and columns stay; a
+    Adds ``deleted``, the spans of line numbers, in place of any column of that name.  All rows and columns stay; a
     document that is nothing but shared passages keeps an empty text.  Passages
     under ``fewest_words`` stay, so stock phrases are left alone.  A passage
     that a document repeats is deleted as often as an earlier one has it.  Rows
@@ -129,7 +129,7 @@ def delete_shared_passages(documents: DataFrame, fewest_words: int = FEWEST_WORD
     return (
         documents.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
         .withColumn("text", text)
-        .select(*documents.columns, F.col("_spans").alias("deleted"))
+        .select(*(name for name in documents.columns if name != "deleted"), F.col("_spans").alias("deleted"))
     )
 
 

@@ -24,6 +24,7 @@ RULES = (
     ("com/de/", "block"),
 )
 MOST_LABELLED = 20_000  # labelled URLs that the trees are trained on, at most
+FOLDS = 5  # an example sees how its host ending was judged in the other folds only
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_blocked"]
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -73,18 +74,27 @@ def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, most_labe
     The trees are trained on different URLs that a rule decides, at most
     ``most_labelled`` of them, the same ones on each run.  Half of the places
     are for each verdict, and weights restore the verdicts' shares.  How often
-    a host ending was blocked is counted over all URLs that a rule decides.  If
-    the rules give examples of one verdict only, all other URLs get that
-    verdict; without any example they are allowed.
+    a host ending was blocked is counted over all URLs that a rule decides; for
+    an example, its own part of them is left out, so that the count never
+    holds the example's own verdict.  If the rules give examples of one verdict
+    only, all other URLs get that verdict; without any example they are allowed.
+
+    Null and empty URLs have an empty host and path and are judged like any
+    other.  Each row is judged, repeated ones too.  Columns of ``urls`` named
+    like a new one are replaced.
     """
     shared_root(urls.sparkSession)
     with_match = lambda rows: with_features(with_parts(rows)).withColumn("match", matching_rule(rules))
-    ruled = with_match(urls)
+    added = ["host", "path", "rule", "verdict", "blocked"]
+    kept = [F.col("given")[name].alias(name) for name in urls.columns if name not in added]
+    ruled = with_match(urls.select(F.struct("*").alias("given"), "url"))
     known = with_match(urls.select("url").distinct()).where("match is not null").select(
-        "url", "suffix", *FEATURES[:-1], (F.col("match.verdict") == "block").cast("double").alias("label")
+        "url", "suffix", *FEATURES[:-1], (F.col("match.verdict") == "block").cast("double").alias("label"),
+        F.pmod(F.xxhash64("url"), F.lit(FOLDS)).alias("fold"),
     )
-    endings = known.groupBy("suffix").agg(F.sum("label").alias("blocks"), F.count("label").alias("urls")).checkpoint()
-    total = endings.agg(F.sum("blocks").alias("blocks"), F.sum("urls").alias("urls")).first()
+    counted = [F.sum("blocks").alias("blocks"), F.sum("urls").alias("urls")]
+    folds = known.groupBy("suffix", "fold").agg(F.sum("label").alias("blocks"), F.count("label").alias("urls")).checkpoint()
+    total = folds.agg(*counted).first()
     sizes = {1.0: total.blocks or 0, 0.0: (total.urls or 0) - (total.blocks or 0)}
     if not all(sizes.values()):
         voted = ruled.withColumn("blocked", F.lit(1.0 if sizes[1.0] else 0.0))
@@ -95,15 +105,19 @@ def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, most_labe
             .withColumn("weight", F.lit(max(1.0, size / places)))
             for label, size in sizes.items()
         )
-        examples = blocked.union(allowed).checkpoint()
-        endings = endings.select("suffix", ((F.col("blocks") + 1) / (F.col("urls") + 2)).alias("suffix_blocked"))
-        add_ending = lambda rows: rows.join(endings, "suffix", "left").fillna(0.5, ["suffix_blocked"])
+        endings = folds.groupBy("suffix").agg(*counted)
+        share = lambda blocks, of: ((blocks + 1) / (of + 2)).alias("suffix_blocked")
+        others = folds.withColumnsRenamed({"blocks": "own_blocks", "urls": "own_urls"}).join(endings, "suffix").select(
+            "suffix", "fold", share(F.col("blocks") - F.col("own_blocks"), F.col("urls") - F.col("own_urls"))
+        )
+        examples = blocked.union(allowed).join(others, ["suffix", "fold"]).checkpoint()
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, maxMemoryInMB=64, weightCol="weight").fit(vector.transform(add_ending(examples)))
-        voted = trees.transform(vector.transform(add_ending(ruled)))
+        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, maxMemoryInMB=64, weightCol="weight").fit(vector.transform(examples))
+        asked = ruled.join(endings.select("suffix", share(F.col("blocks"), F.col("urls"))), "suffix", "left")
+        voted = trees.transform(vector.transform(asked.fillna(0.5, ["suffix_blocked"])))
         voted = voted.withColumn("blocked", vector_to_array("probability")[1])
     verdict = F.coalesce("match.verdict", F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
-    return voted.select(*urls.columns, "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"), "blocked")
+    return voted.select(*kept, "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"), "blocked")
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from provenant.llm import language, lexicon, mixing, quality, sharding, toxicity, urls
@@ -85,11 +86,49 @@ def test_sources_smaller_than_a_slot_reach_their_target(spark):
     sizes = {"a": [700] * 30, "b": [30] * 3, "c": [1]}
     rows = [("w " * n, s) for s, ns in sizes.items() for n in ns]
     table = spark.createDataFrame([(k, t, None, s, 0) for k, (t, s) in enumerate(rows)], DOCUMENTS)
-    for slots in (3, 40, 100_000):
-        mixed = mixing.mix(table, slots=slots).collect()
+    for slot_words in (10_000, 750, 1):
+        mixed = mixing.mix(table, slot_words=slot_words).collect()
         for source in sizes:
             own = [r for r in mixed if r.source == source]
-            assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5, (slots, source)
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5, (slot_words, source)
+
+
+def van_der_corput():
+    """Another sequence of points that spread evenly: slot numbers with their bits in reverse."""
+    return lambda slot: np.array([int(f"{k + 1:040b}"[::-1], 2) for k in slot.tolist()]) / 2.0**40
+
+
+@pytest.mark.parametrize("points", [mixing.golden_points, van_der_corput()], ids=["golden", "van der Corput"])
+def test_schedule_ranks_the_slots_of_each_source(spark, points):
+    wanted = [90_000, 3, 0, 45_001, 1]
+    rows = sorted(map(tuple, mixing.schedule(spark, wanted, points).collect()))
+    assert len({slot for slot, _, _ in rows}) == len(rows) == sum(wanted)
+    for source, slots in enumerate(wanted):
+        assert [rank for _, k, rank in rows if k == source] == [*range(slots)]
+    # Against the definition: a slot belongs to the source in whose stretch its point falls.
+    ends = np.cumsum(wanted) / sum(wanted)
+    drawn = np.searchsorted(ends, points(np.arange(sum(wanted))), "right")
+    inside = [(slot, k) for slot, k, _ in rows if slot < sum(wanted)]
+    assert all(drawn[slot] == k for slot, k in inside) and len(inside) >= len(rows) - 40
+    for start in range(0, 130_000, 9_973):
+        assert abs(sum(k == 0 for _, k, _ in rows[start : start + 900]) - 600) <= 12
+    assert mixing.schedule(spark, []).isEmpty()
+
+
+def test_the_schedule_decides_the_order_of_the_mix(spark):
+    rows = [(k, "w " * 20, None, "abc"[k % 3], 0) for k in range(600)]
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    golden, other = (
+        sorted((piece.slot, piece.first, r.source, r.doc_id, piece.words) for r in mixing.mix(table, slot_words=20, points=points).collect() for piece in r.pieces or [])
+        for points in (mixing.golden_points, van_der_corput())
+    )
+    assert [r[2:4] for r in golden] != [r[2:4] for r in other]
+    expected = {"a": 40, "b": 16.7, "c": 33.3}  # of 90 slots: a is held at twice its size, b and c share the rest 1 to 2
+    for mix in (golden, other):
+        assert sum(r[4] for r in mix) == 1.5 * 12_000
+        for start in range(0, len(mix) - 90, 45):
+            found = Counter(r[2] for r in mix[start : start + 90])
+            assert all(abs(found[source] - slots) <= 6 for source, slots in expected.items())
 
 
 def test_lookup_table_is_even_and_stable():
@@ -125,16 +164,33 @@ def test_url_rules_and_trees(spark):
 
 
 def test_url_trees_know_all_host_endings_whatever_the_sample(spark):
-    # Made-up hosts: all known pages of the b hosts are blocked, those of the a hosts allowed.
+    # Made-up hosts with four known pages each: those of the b hosts are blocked, those of the a hosts allowed.
     draw = random.Random(8)
     path = lambda: "".join(draw.choices("abcdefgh0123", k=draw.randint(1, 12)))
-    known = [f"http://{h}{k}.com/{lang}/{path()}" for k in range(60) for h, lang in (("b", "de"), ("a", "fr"))]
+    known = [f"http://{h}{k}.com/{lang}/{path()}" for k in range(60) for h, lang in (("b", "de"), ("a", "fr")) for _ in range(4)]
     asked = [f"http://{h}{k}.com/xx/{path()}" for k in range(60) for h in "ab"]
     rows = [(u,) for u in known + asked + known[:2] * 100]
     found = {r.url: r.verdict for r in urls.judge(spark.createDataFrame(rows, "url string"), most_labelled=40).collect()}
     assert all(found[u] == ("block" if u.startswith("http://b") else "allow") for u in asked)
 
 
+def test_url_trees_do_not_learn_an_ending_from_its_only_url(spark):
+    # Made-up hosts with one known URL each. Blocked ones are long in nine cases of ten, allowed ones short.
+    # The letters are as likely in the paths of both rules as elsewhere, so only the length tells.
+    draw = random.Random(9)
+
+    def url(host, long, lang):
+        return f"http://h{host}.com/{lang}/" + "".join(draw.choices("defr", k=40 if long else 10))
+
+    known = [url(k, k % 2 != (draw.random() < 0.1), "de" if k % 2 else "fr") for k in range(1000, 2000)]
+    asked = {url(draw.randrange(1000, 2000), k % 2, "ef"): "block" if k % 2 else "allow" for k in range(200)}
+    table = spark.createDataFrame([(u, "given", 7.0) for u in [*known, *asked]], "url string, host string, length double")
+    found = urls.judge(table).collect()
+    assert sum(r.verdict == asked[r.url] for r in found if r.url in asked) >= 0.85 * len(asked)
+    assert found[0].__fields__ == ["url", "length", "host", "path", "rule", "verdict", "blocked"]
+    assert all(r.length == 7.0 and r.host.endswith(".com") for r in found)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages that differ in their syllables.
     draw = random.Random(5)
