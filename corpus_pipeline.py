@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The words that the mix takes from each document, with a row for each time that it is taken."""
+    """The words that the mix takes from each document, in the order of the mix, with a row for each time that it is taken."""
     docs = with_row_hash(docs.select(COLUMNS))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_hash").alias("key")
     pieces = mixing.mix(docs, keep=("row_hash",)).where("taken > 0").select(key, F.explode("pieces").alias("piece"))
@@ -45,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
         .join(pieces, "key")
         .withColumn("text", F.when(F.col("piece.words") == F.regexp_count("text", F.lit(WORD)), F.col("text")).otherwise(F.array_join(words, "")))
         .withColumn("n_chars", F.char_length("text").cast("long"))
+        .orderBy("piece.slot", "piece.first", "key")
         .select(COLUMNS)
     )
 
