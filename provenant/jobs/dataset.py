@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provenant.operators import audit as A
+from provenant.operators import cells as C
 from provenant.operators import measurements as M
 from provenant.sources import dataset as D
 from provenant.workspace import table_path
@@ -149,3 +150,18 @@ def outlier_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_drift_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose mean drifts from all earlier runs of the same cell, tool and metric."""
     return M.run_drift(_snapshot(spark, tables_dir))
+
+
+def yield_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell: the share of its simulated samples that meet all limits, and the metric that fails most often."""
+    return C.cell_yield(_snapshot(spark, tables_dir))
+
+
+def ppa_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current power, bandwidth and loss of every cell and tool, and whether no other cell beats them."""
+    return C.best_tradeoffs(_snapshot(spark, tables_dir))
+
+
+def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how long records take from measurement to ingest, and from there until they are readable."""
+    return C.arrival_times(dedup_snapshot(spark, tables_dir), _history(spark, tables_dir))
