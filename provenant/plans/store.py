@@ -43,6 +43,7 @@ from provenant.operators import lineage as L
 from provenant.functions.rules import Rule
 from provenant.operators.quality import ERROR_SEPARATOR, with_errors
 from provenant.schemas import PAYLOAD_SCHEMA, RECORD_SCHEMA
+from provenant.sources.dataset import VersionNotFound
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -153,6 +154,13 @@ class VersionedStore:
         """Committed records of all versions."""
         return self._committed("records")
 
+    def as_of(self, version: int) -> DataFrame:
+        """The records of ``version`` and all earlier ones. Folders of commits after it are not read."""
+        commit = self.history().where(F.col("version") == version).agg(F.max("commit_id")).first()[0]
+        if commit is None:
+            raise VersionNotFound(f"dataset version N={version} is not in the commit history")
+        return self.records().where((F.col("commit_id") <= commit) & (F.col("dataset_version") <= version))
+
     def lineage(self) -> DataFrame:
         """Committed lineage rows."""
         return self._committed("lineage")

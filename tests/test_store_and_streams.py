@@ -1,6 +1,7 @@
 """The versioned store: laws of a commit, replays, restarts, and stream equals batch."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from provenant.jobs import streams as S
 from provenant.jobs import topic as T
 from provenant.plans.ingest import topic_backfill
 from provenant.plans.store import VersionedStore
+from provenant.sources.dataset import VersionNotFound
 from provenant.sources.topic import read_topic, read_topic_stream
 from provenant.streaming.ingest import TopicIngest, run_until_caught_up
 from provenant.workspace import new_run_folder
@@ -154,6 +156,20 @@ def test_a_backfill_over_a_grown_topic_adds_what_is_new(spark, sf0001):
     assert keys_of(store) == distinct_keys(topic)
 
 
+def test_time_travel_reads_the_commits_up_to_the_version_only(spark, sf0001, capsys):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    store = VersionedStore(spark, new_run_folder(spark, "test-travel") + "/store")
+    topic_backfill(store, topic.where("src_offset % 3 = 0"))
+    before, newest = rows_of_spark(store.records()), store.newest_version()
+    topic_backfill(store, topic)
+    assert store.newest_version() > newest and same_rows(rows_of_spark(store.as_of(newest)), before)
+    assert store.as_of(newest - 1).count() == sum(r.dataset_version < newest for r in store.records().collect())
+    store.as_of(newest).explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^]]*commit_id#\d+L? <= 0", capsys.readouterr().out)
+    with pytest.raises(VersionNotFound, match="N=12345"):
+        store.as_of(12345)
+
+
 def test_an_orphaned_commit_stays_invisible(spark, sf0001):
     topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
     store = VersionedStore(spark, new_run_folder(spark, "test-orphan") + "/store")
