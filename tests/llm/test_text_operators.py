@@ -1,5 +1,6 @@
 """Operators that look at one text at a time, on small made-up rows with odd ones among them."""
 
+import math
 import os
 import random
 import re
@@ -205,6 +206,45 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_models_equal_plain_kneser_ney_estimates(spark):
+    # Made-up languages: one with few letters, one with thousands, many of them in the upper half of the first 65,536.
+    draw = random.Random(8)
+    alphabets = {"few": "abcde", "many": [chr(c) for c in range(0x4E00, 0x9F00, 7)] + [chr(c) for c in range(0xAC00, 0xD700, 5)]}
+    speak = lambda lang, n: " ".join("".join(draw.choices(alphabets[lang], k=4)) for _ in range(n))
+    known = [(k, speak(lang, 150), lang) for k, lang in enumerate(["few", "many"] * 12)]
+    models = language.fit(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert models.languages == ["few", "many"]
+
+    grams = {lang: {4: Counter()} for lang in alphabets}
+    for _, text, lang in known:
+        grams[lang][4].update(f" {text} "[k : k + 4] for k in range(len(text) - 1))
+    for found in grams.values():
+        for order in (3, 2, 1):
+            found[order] = Counter(gram[1:] for gram in found[order + 1])
+    letters = len({*grams["few"][1], *grams["many"][1]}) + 1
+
+    def chance(found, gram):
+        if not gram:
+            return 1 / letters
+        after = [n for other, n in found[len(gram)].items() if other[:-1] == gram[:-1]]
+        shorter = chance(found, gram[1:])
+        return (max(found[len(gram)][gram] - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after) if after else shorter
+
+    texts = [known[1][1][:60], speak("few", 6), speak("many", 6), "abc" + known[3][1][:9], "ё"]
+    for text, entropy in zip(texts, models.entropies(texts)):
+        padded = f" {text.strip()} ".ljust(4)
+        pieces = [padded[k : k + 4] for k in range(len(padded) - 3)]
+        for lang, value in zip(models.languages, entropy):
+            assert value == pytest.approx(-sum(math.log(chance(grams[lang], piece)) for piece in pieces) / len(pieces))
+
+
+def test_languages_without_texts_to_learn_from(spark):
+    models = language.fit(spark.createDataFrame([(1, None, "xx"), (2, "12", "xx"), (3, "word", None)], "doc_id long, text string, lang string"))
+    found = language.identify(documents(spark, ["word", None]), models).collect()
+    assert [(r.lang_pred, r.score, r.accepted) for r in found] == [("und", 0.0, False)] * 2
+    assert language.identify(documents(spark, ["word"]).limit(0), models).isEmpty()
+
+
 def test_quality_counts_and_ratio(spark):
     draw = random.Random(6)
     prose = lambda: " ".join("".join(draw.choices("etaoinshr", k=5)) for _ in range(80))
