@@ -3,8 +3,8 @@
 Payloads are read leniently, the way a permissive JSON reader does: keys match
 exactly, unknown keys are ignored, the last of a repeated key wins, single
 quotes and text after the closing brace are accepted.  Anything that is not a
-JSON object gives all fields null.  Text fields take numbers as their text and
-objects as compact JSON; ``value`` takes numbers and the non-finite spellings
+JSON object gives all fields null.  Text fields take integers as their digits, other
+numbers as the shortest text of the double, and objects as compact JSON; ``value`` takes numbers and the non-finite spellings
 NaN, Infinity and -Infinity (bare or quoted).
 """
 
@@ -14,12 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from provenant.functions.numbers import double_text
 from provenant.schemas import PAYLOAD_SCHEMA
 
 # Quoted spellings the JSON reader also turns into infinities, although the
 # measurement format only allows "NaN", "Infinity" and "-Infinity".
 _EXTRA_INFINITY_SPELLINGS = ["+INF", "-INF", "+Infinity"]
 
+# The JSON reader writes some doubles with more digits than they need. Only such texts can be one of them.
+_LONG_DOUBLE = r"^-?\d[\d.]*E|^-?[\d.]{17}"
+
 _OBJECT_PROBE_SCHEMA = T.StructType(
     [
         T.StructField("cell_name", T.StringType(), True),
@@ -30,7 +34,7 @@ _OBJECT_PROBE_SCHEMA = T.StructType(
 
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """Parse JSON text into a struct of ``schema`` (default: the nine payload fields)."""
-    parsed = F.from_json(text, schema)
+    parsed = _with_short_numbers(text, schema)
     if "value" not in schema.fieldNames():
         return parsed
     value = parsed["value"]
@@ -40,6 +44,25 @@ def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column
     return parsed.withField("value", fixed)
 
 
+def _with_short_numbers(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text, with the shortest text of each double in a text field.
+
+    Read as a double, a field has a value only if it holds a number, which tells
+    numbers from strings that look like them.  Few rows need that second look.
+    The one-element array lets ``double_text`` use the number often and name it once.
+    """
+    parsed = F.from_json(text, schema)
+    short = parsed
+    for field in schema:
+        if isinstance(field.dataType, T.StringType):
+            number = F.from_json(text, T.StructType([T.StructField(field.name, T.DoubleType())]))[field.name]
+            shorter = F.transform(F.array(number), double_text)[0]
+            value = parsed[field.name]
+            long = value.contains(".") & value.rlike(_LONG_DOUBLE)
+            short = short.withField(field.name, F.when(long, F.coalesce(shorter, value)).otherwise(value))
+    return short
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` reads as one JSON object under the lenient rules above."""
     probe = F.from_json(text, _OBJECT_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})

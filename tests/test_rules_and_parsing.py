@@ -83,6 +83,10 @@ PAYLOADS = [
     ('{"cell_name":"a","value":"NaN"}', ("a", "NaN"), True),
     ('{"cell_name":"a","value":"+INF"}', ("a", None), True),
     ('{"cell_name":18.10}', ("18.1", None), True),
+    ('{"cell_name":2e23,"value":1.5}', ("2.0E23", 1.5), True),
+    ('{"cell_name":"1.9999999999999998E23","tool":1.5}', ("1.9999999999999998E23", None), True),
+    ("{'cell_name' : -5e-324}", ("-5.0E-324", None), True),
+    ('{"cell_name":123456789012345678901234,"tool":1.5}', ("123456789012345678901234", None), True),
     ('{"cell_name":{"x": [1, 2]}}', ('{"x":[1,2]}', None), True),
     ('{"cell_name":"a","tool":"x"', (None, None), False),
     ("not json", (None, None), False),
