@@ -47,15 +47,17 @@ class FolderWatch:
         stamp = iso_clock_text(clock_reading(self.now() if self.now else None))
         chosen = eligible_files(entries).persist()
         try:
-            records = FO.ingest_records(chosen, read_file_lines(chosen, self.folder), self.git_sha, stamp)
+            earlier = self._written("files", f"{FILES}, epoch long").where(F.col("epoch") < epoch)
+            runs = FO.stamp_run_id(chosen, earlier).checkpoint()
+            records = FO.ingest_records(chosen, read_file_lines(chosen, self.folder), self.git_sha, stamp, runs)
             FO.to_messages(records).write.mode("overwrite").parquet(f"{self.out}/messages/epoch={epoch}")
-            runs = FO.stamp_run_id(chosen).withColumn("git_sha", FO.code_version(self.git_sha))
-            runs.write.mode("overwrite").parquet(f"{self.out}/files/epoch={epoch}")
+            runs.withColumn("git_sha", FO.code_version(self.git_sha)).write.mode("overwrite").parquet(f"{self.out}/files/epoch={epoch}")
         finally:
             chosen.unpersist()
 
     def _written(self, table: str, schema: str) -> DataFrame:
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.out}/{table}/epoch=-1")
+        empty = self.spark.createDataFrame([], schema).drop("epoch")
+        empty.write.mode("ignore").parquet(f"{self.out}/{table}/epoch=-1")
         return self.spark.read.schema(schema).parquet(f"{self.out}/{table}")
 
     def messages(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Messages published from files, and a lineage table of its own."""
 
+import datetime as dt
 import json
 import os
 
@@ -63,3 +64,17 @@ def test_messages_keep_unknown_keys_and_take_the_stamps(spark):
     assert found[0] == {"cell_name": "a", "zz": 1} and found[1] == {"value": 3, "x": None}
     assert not any(found[2].values()) and (found[3]["cell_name"], found[3]["value"]) == ("d", 1)
     assert found[4] == {"tool_version": 18.1, "é": "ü\n"}
+
+
+def test_files_whose_hashes_begin_alike_get_different_run_ids_and_keep_them(spark):
+    rows = lambda n: [(f"f{k}.json", False, dt.datetime(2026, 1, 1, 0, k)) for k in range(n)]
+    made_up = lambda n: spark.createDataFrame(rows(n) * 2, "file_path string, is_dir boolean, modified_at timestamp")
+    ids = lambda rows: {r.source_file: r.run_id for r in rows.collect()}
+    # One digit leaves room for 16 ids, so files must clash.
+    first = FO.stamp_run_id(made_up(9), digits=1)
+    given = ids(first)
+    assert first.count() == 18 and first.distinct().count() == len(set(given.values())) == 9
+    assert given == ids(FO.stamp_run_id(made_up(9), digits=1))
+    grown = ids(FO.stamp_run_id(made_up(15), first, digits=1))
+    assert len(set(grown.values())) == 15 and given.items() <= grown.items()
+    assert ids(FO.stamp_run_id(made_up(0), first)) == {}
