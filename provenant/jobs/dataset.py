@@ -116,14 +116,19 @@ def commit_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_diff(spark: SparkSession, tables_dir: str, since: int | None = None, until: int | None = None) -> DataFrame:
-    """Records added after version ``since`` up to ``until`` (defaults: the two newest versions)."""
+    """Records added after version ``since`` up to ``until``.
+
+    ``until`` is the newest version by default, ``since`` the committed version before it.  Version numbers may have gaps.
+    """
     history = _history(spark, tables_dir)
     if since is None or until is None:
         newest = D.latest_version(history)
         if newest is None:
             raise D.VersionNotFound("the commit history is empty")
         until = newest if until is None else until
-        since = max(until - 1, 0) if since is None else since
+        if since is None:
+            earlier = D.latest_version(history.where(F.col("version") < until))
+            since = until if earlier is None else earlier
     return D.version_diff(_records(spark, tables_dir), history, since, until)
 
 
