@@ -9,7 +9,7 @@ from provenant.functions.numbers import double_text
 from provenant.functions.payload import is_json_object, parse_payload
 from provenant.functions.times import parse_instant
 from provenant.operators.measurements import tool_version_comparison
-from provenant.operators.quality import with_errors
+from provenant.operators.quality import parse_messages, with_errors
 
 RULE_CASES = [
     (" ", "r", 0.0, []),
@@ -131,3 +131,16 @@ def test_instant_parsing(spark):
 def test_tool_versions_are_two_numbers_and_nothing_else(spark):
     rows = spark.createDataFrame([("m", "t", v, 1.0) for v in ("1.0", "1.0\n", "1.10", "1.9", "v1")], "metric string, tool string, tool_version string, value double")
     assert {r.tool_version for r in tool_version_comparison(rows).collect()} == {"1.0", "1.10", "1.9"}
+
+
+def test_a_filter_on_judged_messages_does_not_parse_them_again(spark, capsys):
+    messages = spark.range(1).selectExpr("1 src_partition", "id src_offset", "timestamp_seconds(id) published_at", "cast(cast(id as string) as binary) payload")
+    with_errors(parse_messages(messages)).where("is_valid").explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "from_json" not in "".join(line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_a_message_without_payload_keeps_its_row(spark):
+    messages = spark.createDataFrame([(0, 1, None, None)], "src_partition int, src_offset long, published_at timestamp, payload binary")
+    row = parse_messages(messages).first()
+    assert row.src_offset == 1 and row.cell_name is None and row.value is None
