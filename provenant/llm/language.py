@@ -30,6 +30,7 @@ ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
 MODEL_FILES = 16
+SHARPNESSES = tuple(2.0**k for k in range(8))  # how strongly a gap in entropy counts, as far as confidence goes
 _BITS = 16  # for each character of a key; the few letters beyond the first 65,536 characters share their numbers
 _OTHER = re.compile(r"[\W\d_]+")
 _CHUNK = 1 << 20
@@ -231,13 +232,13 @@ def ship_counts(counts: DataFrame, languages: list[str]) -> tuple[int, tuple[str
     return letters, tuple(map(os.path.basename, paths))
 
 
-def fit(labelled: DataFrame, calibration_rows: int = 2_000) -> Models:
+def fit(labelled: DataFrame) -> Models:
     """Fit models on ``labelled`` (doc_id, text, lang); rows without text or language are left out.
 
     All n-grams of all texts are counted and kept.  Confidence and rejection are
-    set on ``calibration_rows`` training texts: the confidence so that it is
-    right as often as it says, the rejection so that it spares 999 in 1,000.
-    Without a text to learn from, the models know no language.
+    set on all training texts too: the confidence so that it is right as often
+    as it says, the rejection so that it spares 999 in 1,000.  Without a text to
+    learn from, the models know no language.
     """
     shared_root(labelled.sparkSession)
     usable = labelled.where("text is not null and lang is not null")
@@ -246,21 +247,24 @@ def fit(labelled: DataFrame, calibration_rows: int = 2_000) -> Models:
     if not languages:
         return Models([])
     models = Models(languages, *ship_counts(counts, languages))
+    number = {lang: k for k, lang in enumerate(languages)}
 
     def measure(batch: pa.RecordBatch) -> dict:
-        return {"entropies": models.entropies(texts_of(batch)).tolist(), "lang": batch.column("lang")}
-
-    some = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-    some = usable.join(F.broadcast(some), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("one"))
-    measured = map_batches(some.select("one.*"), measure, "entropies array<double>, lang string").collect()
-    measured = [r for r in measured if r.lang in languages and not np.isnan(r.entropies[0])]
-    if measured:
-        entropy = np.array([r.entropies for r in measured])
-        right = np.array([languages.index(r.lang) for r in measured])
-        models.worst = float(np.quantile(entropy.min(axis=1), 0.999)) * 1.05
+        """For each text with a letter its least entropy, and its loss at each sharpness."""
+        entropy = models.entropies(texts_of(batch))
+        right = np.array([number.get(lang, -1) for lang in batch.column("lang").to_pylist()], np.int64)
+        known = (right >= 0) & ~np.isnan(entropy[:, 0])
+        entropy, right = entropy[known], right[known]
         gap = entropy - entropy[np.arange(len(right)), right][:, None]
-        scales = 2.0 ** np.arange(0, 8)
-        models.sharpness = float(min(scales, key=lambda s: np.log(np.exp(np.clip(-s * gap, -50, 50)).sum(axis=1)).mean()))
+        losses = [np.log(np.exp(np.clip(-scale * gap, -50, 50)).sum(axis=1)) for scale in SHARPNESSES]
+        return {"least": entropy.min(axis=1), "losses": np.stack(losses, axis=1).tolist()}
+
+    measured = map_batches(usable.select("text", "lang"), measure, "least double, losses array<double>").checkpoint()
+    losses = [F.avg(F.col("losses")[k]) for k in range(len(SHARPNESSES))]
+    worst, *losses = measured.agg(F.percentile_approx("least", 0.999, 100_000), *losses).first()
+    if worst is not None:
+        models.worst = worst * 1.05
+        models.sharpness = SHARPNESSES[int(np.argmin(losses))]
     return models
 
 

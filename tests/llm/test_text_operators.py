@@ -206,6 +206,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_all_training_texts_decide_what_is_rejected(spark):
+    # Made-up words.
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("kstraeiou ", k=30)) for _ in range(3_000)]
+    models = language.fit(spark.createDataFrame([(k, text, "xx") for k, text in enumerate(texts)], "doc_id long, text string, lang string"))
+    least = sorted(models.entropies(texts).min(axis=1))
+    assert models.worst == pytest.approx(1.05 * least[2_996])
+
+
 def test_language_models_equal_plain_kneser_ney_estimates(spark):
     # Made-up languages: one with few letters, one with thousands, many of them in the upper half of the first 65,536.
     draw = random.Random(8)
