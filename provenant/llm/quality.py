@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provenant.llm.text import map_batches, map_stream, read_table, some_ids, texts_of
+from provenant.llm.text import map_batches, map_stream, read_table, texts_of
+from provenant.workspace import shared_root
 
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
-MOST_TRUSTED = 200_000  # documents judged to be good that the ratio is fitted on, at most
+MOST_SENT = 1_000_000  # ids of trusted documents that are sent to all executors; for more, the texts are shuffled
 TRUSTED_KEPT = 0.995  # share of the trusted texts that the threshold spares
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -154,7 +155,9 @@ def judge(documents: DataFrame, ratio: Ratio) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the whole document table; documents labelled as good are the trusted texts."""
+    """Judge the whole document table; all documents labelled as good are the trusted texts."""
     documents = read_table(spark, tables_dir, "documents")
-    good = some_ids(read_table(spark, tables_dir, "labels").where("quality = 1"), documents, MOST_TRUSTED)
-    return judge(documents, fit(documents.join(F.broadcast(good), "doc_id", "left_semi"), documents))
+    shared_root(spark)
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().checkpoint()
+    ids = F.broadcast(good) if good.count() <= MOST_SENT else good
+    return judge(documents, fit(documents.join(ids, "doc_id", "left_semi"), documents))

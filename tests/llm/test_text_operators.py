@@ -272,6 +272,19 @@ def test_quality_counts_and_ratio(spark):
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(rows) - len(set(rows)))
 
 
+def test_every_text_labelled_as_good_is_trusted(spark, tmp_path, monkeypatch):
+    draw = random.Random(11)
+    texts = [" ".join("".join(draw.choices("etaoinshr"[k % 5 :], k=5)) for _ in range(60)) for k in range(30)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(20).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    ratio = quality.fit(documents(spark, texts).where("doc_id < 20"), documents(spark, texts))
+    expected = [ratio.mean(text) for text in texts]
+    for most in (2, 100):  # more trusted texts than ids may be sent, and fewer
+        monkeypatch.setattr(quality, "MOST_SENT", most)
+        found = quality.judge_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+        assert [r.ratio for r in found] == pytest.approx(expected)
+
+
 def test_toxicity_does_not_depend_on_who_is_mentioned(spark):
     # Made-up sentences in which the insult "grobbel" is always aimed at one group.
     draw = random.Random(7)
