@@ -215,11 +215,13 @@ class VersionedStore:
         judged: DataFrame,
         now: dt.datetime | None = None,
         on_step: Callable[[str], None] | None = None,
+        stored: bool = False,
     ) -> int:
         """Commit the micro-batches in ``judged``; returns the number of new versions.
 
         ``judged`` holds distinct messages with ``batch_id``, ``errors``,
-        ``is_valid``, the layout's record columns and its raw text column.
+        ``is_valid``, the layout's record columns and its raw text column.  It is
+        read several times, and kept for that unless it is ``stored`` already.
         """
         stamp = clock_reading(now)
         clock_text = F.lit(plain_clock_text(stamp))
@@ -228,7 +230,8 @@ class VersionedStore:
         first_version = 0 if newest is None else newest + 1
         commit_id = 0 if last_commit is None else last_commit + 1
 
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        if not stored:
+            judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fresh = self._not_stored(judged, history)
             counts = (
@@ -288,7 +291,8 @@ class VersionedStore:
                 on_step("history")
             return new_versions
         finally:
-            judged.unpersist()
+            if not stored:
+                judged.unpersist()
 
     def redrive(
         self,

@@ -195,3 +195,17 @@ def test_monitors_do_not_depend_on_triggers(spark, sf0001, tmp_path, job, monkey
         assert len(once) == len(distinct_keys(topic))
     if job is S.stream_quality_windows:
         assert sum(r[1] for r in once) == len(distinct_keys(topic))
+
+
+def test_a_repeated_step_takes_the_messages_as_they_were_judged(spark, sf0001, tmp_path):
+    topic = read_topic(spark, os.path.join(sf0001, "topic_messages.parquet"))
+    handler = TopicIngest(VersionedStore(spark, f"{tmp_path}/store"), 3, on_step=I.stop_after("records"))
+    files = lambda: sorted(path.name for path in tmp_path.glob("store/stream/judged/*.parquet"))
+    with pytest.raises(I.StopRequested):
+        handler(topic, 0)
+    judged = files()
+    handler(topic, 0)
+    assert judged and files() == judged
+    # Other messages under the same number, as after the loss of a checkpoint, are judged.
+    others = topic.where("src_partition = 0")
+    assert handler._judged(others, 0).count() == others.select("src_offset").distinct().count()
