@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from frames import rows_of_spark, same_rows
 from provenant.jobs.ingest import StopRequested, stop_after
 from provenant.jobs.topic import build_lineage
+from provenant.operators.files import to_messages
 from provenant.plans.catch_up import ExistingDataset
-from provenant.schemas import COMMIT_LOG_SCHEMA, DATASET_RECORD_SCHEMA, LINEAGE_STORE_SCHEMA, TOPIC_SCHEMA
+from provenant.schemas import COMMIT_LOG_SCHEMA, DATASET_RECORD_SCHEMA, LINEAGE_STORE_SCHEMA, MEASUREMENT_FIELDS, TOPIC_SCHEMA
 from provenant.sources.files import read_entries, read_file_lines
 from provenant.sources.topic import MESSAGE_KEY, read_topic
 from provenant.streaming.watcher import FolderWatch
@@ -131,3 +132,14 @@ def test_a_stop_between_two_writes_is_mended_by_the_next_run(spark, existing, st
     assert again.count() == (0 if step == "history" else 2)
     assert keys_of(existing.records()) == [(0, 0), (0, 1), (0, 1), (0, 2), (0, 3)] and keys_of(existing.dead_letters()) == [(1, 0)]
     assert existing.lineage().groupBy("delta_version", "run_id").count().where("count > 1").isEmpty() and existing.lineage().count() == 3
+
+
+def test_the_line_of_a_message_is_parsed_once(spark):
+    record = ("a.json", 0, "run_1", "sha", "now", '{"cell_name": "c", "notes": "n"}')
+    fields = "source_file string, line_no int, run_id string, git_sha string, ingested_at string, raw_line string"
+    records = spark.createDataFrame([record], fields)
+    for name in MEASUREMENT_FIELDS:
+        records = records.withColumn(name, F.lit(None).cast("string"))
+    messages = to_messages(records)
+    assert messages._jdf.queryExecution().analyzed().toString().count("from_json") == 1
+    assert json.loads(messages.first().value) == {"cell_name": "c", "notes": "n", "run_id": "run_1", "git_sha": "sha", "ingested_at": "now"}
