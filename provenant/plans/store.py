@@ -246,7 +246,7 @@ class VersionedStore:
             batches, new_versions = counts.agg(F.count(F.lit(1)), F.count_if(F.col("valid") > 0)).first()
             if not batches:
                 return 0
-            versions = L.assign_versions(counts, first_version)
+            versions = F.broadcast(L.assign_versions(counts, first_version))  # a row for each micro-batch
 
             record_struct = F.struct(*[F.col(c) for c in self.layout.record_cols])
             dead = fresh.where(~F.col("is_valid")).select(
