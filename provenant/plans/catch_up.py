@@ -109,6 +109,7 @@ class ExistingDataset:
             append(dead_letter_envelope(dead, clock_text), "dead_letters")
             done("dead_letters")
         versions = L.assign_versions(counts, 0 if newest is None else newest + 1).checkpoint()
+        versions = F.broadcast(versions)  # a row for each micro-batch
         stored = judged.where("is_valid").join(versions, "batch_id")
         runs = L.lineage_from_runs(L.resolve_code_version(stored), versions).withColumn("processed_at", clock_text).checkpoint()
         if valid:

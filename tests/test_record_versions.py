@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from provenant.operators import lineage
+from provenant.plans.catch_up import ExistingDataset
 from provenant.plans.ingest import topic_backfill
 from provenant.plans.store import VersionedStore
 from provenant.schemas import TOPIC_SCHEMA
@@ -35,3 +36,9 @@ def test_a_commit_does_not_shuffle_records_to_number_them(spark, monkeypatch):
     plans = plans_of_versioned_records(monkeypatch)
     assert topic_backfill(VersionedStore(spark, new_run_folder(spark, "test")), one_message(spark)) == 1
     assert first_join(plans[0]) == "BroadcastHashJoin"
+
+
+def test_a_catch_up_does_not_shuffle_records_to_number_them(spark, monkeypatch):
+    plans = plans_of_versioned_records(monkeypatch)
+    assert ExistingDataset(spark, new_run_folder(spark, "test")).catch_up(one_message(spark)).count() == 1
+    assert first_join(plans[0]) == "BroadcastHashJoin"
