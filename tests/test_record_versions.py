@@ -34,7 +34,13 @@ def one_message(spark):
 
 def test_a_commit_does_not_shuffle_records_to_number_them(spark, monkeypatch):
     plans = plans_of_versioned_records(monkeypatch)
-    assert topic_backfill(VersionedStore(spark, new_run_folder(spark, "test")), one_message(spark)) == 1
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # no table counts as small by itself
+    try:
+        assert topic_backfill(VersionedStore(spark, new_run_folder(spark, "test")), one_message(spark)) == 1
+    finally:
+        spark.conf.set(threshold, before)
     assert first_join(plans[0]) == "BroadcastHashJoin"
 
 
