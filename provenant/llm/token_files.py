@@ -13,18 +13,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provenant.llm.text import map_stream, read_table, texts_of
+from provenant.llm.text import map_stream, read_table
 from provenant.operators.sequence import running_aggregate
 from provenant.workspace import new_run_folder
 
@@ -67,16 +71,16 @@ def _pack_blocks(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Words, escaped ids and first words of blocks that lie between neighbouring ``ends``."""
     starts, ends = ends[:-1], ends[1:]
     end = np.repeat(ends, ends - starts)
-    here = np.arange(len(ids))
-    easy = int(np.searchsorted(-WIDTHS, -int(ids.max()).bit_length(), "right")) - 1  # fits wherever it is used
-    selector = np.full(len(ids), max(0, easy), np.int8)
-    for s in range(max(1, easy + 1), len(COUNTS)):  # the last that fits holds the most ids
-        wide = np.append(np.flatnonzero(ids >> np.uint64(WIDTHS[s])), len(ids))
-        next_wide = np.repeat(wide, np.diff(wide, prepend=-1))[: len(ids)]
-        fits = next_wide >= np.minimum(here + COUNTS[s], end)
-        if not fits.any():
-            break
-        selector[fits] = s
+    # The last selector wide enough for each id, with room after each block for ids that fit anywhere.
+    place = np.arange(len(ids)) + np.repeat(np.arange(len(starts)) * COUNTS[-1], ends - starts)
+    narrowest = np.full(len(ids) + len(starts) * COUNTS[-1], len(COUNTS) - 1, np.uint8)
+    narrowest[place] = sum((ids <= (1 << int(width)) - 1).view(np.uint8) for width in WIDTHS[1:])
+    selector = (narrowest >= 1).view(np.uint8)
+    for s in range(2, len(COUNTS)):  # the last that fits all ids of a word holds the most
+        if more := COUNTS[s] - COUNTS[s - 1]:
+            narrowest = np.minimum(narrowest[:-more], narrowest[more:])
+        selector[: len(narrowest)] += narrowest >= s
+    selector = selector[place]
     taken, at, live = [], starts, ends
     while len(at):  # one word of every block at a time
         taken.append(at)
@@ -134,10 +138,15 @@ def from_bytes(data: bytes) -> dict[str, np.ndarray]:
 class Encoder:
     """Encodes with a byte-level vocabulary that drops white space, so that each distinct word is encoded once.
 
-    New words are encoded together, with a zero byte between them to tell their ids apart.
+    Punctuation after a letter counts as a word of its own.  Most new words are then a run of letters.  The vocabulary
+    writes each of these letters in its own way, whatever stands beside it, so such words go straight to its model.
+    The others are encoded together, with a zero byte between them to tell their ids apart.
     """
 
     REMEMBERED = 1_000_000  # words whose ids a worker keeps at once, about
+    CHARACTERS = 1 << 22  # of text whose words are looked up at once, about
+    ALPHABETS = range(0x41, 0x530)  # Latin, Greek and Cyrillic
+    PUNCTUATION = ".,;:!?"
 
     def __init__(self, description: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
@@ -146,31 +155,81 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.mark = self._ids_of("\0")
-        if len(self.mark) != 1 or len(self._ids_of("\0\n\0")) != 2:
+        if len(self.mark) != 1 or len(self._ids_of("\0 \t\n\v\f\r\0")) != 2:
             raise ValueError("the vocabulary must be byte-level and drop white space")
+        self.spelling = self._spelling()
+        self.letters = "".join(map(chr, self.spelling))
+        self.plain = re.compile(f"[{self.letters}]+" if self.letters else "(?!)").fullmatch
         self.seen: dict[str, bytes] = {}
 
+    def _spelling(self) -> dict[int, str]:
+        """How the model is given each letter that stays together with letters and apart from the punctuation after it."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = [*filter(str.isalpha, map(chr, self.ALPHABETS))]
+        kept_whole = re.compile(f"[{''.join(letters)}]+([{self.PUNCTUATION}]|$)").search
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if cutter is None or any(map(kept_whole, added)):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        found = {}
+        for letter in letters:
+            own = pieces(letter)
+            if pieces(f"a{letter}{letter}a") == [f"a{own[0] * 2}a"] and all(pieces(letter + sign) == [*own, sign] for sign in self.PUNCTUATION):
+                found[ord(letter)] = own[0]
+        return found
+
     def _ids_of(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of consecutive texts, and how many each text has, some texts at a time.  A null counts as empty."""
+        texts = texts.fill_null("")
+        upto = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
+        start = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(upto, upto[start] + self.CHARACTERS, "right")) - 1)
+            yield self._encode(texts[start:end])
+            start = end
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.letters:
+            texts = pc.replace_substring_regex(texts, f"([{self.letters}])([{self.PUNCTUATION}])", r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.seen) > self.REMEMBERED:
             self.seen = {}
-        if new := set(words).difference(self.seen):
-            self._learn([*new])
-        return b"".join(map(self.seen.__getitem__, words))
+        found = [*map(self.seen.get, distinct)]
+        if new := [k for k, ids in enumerate(found) if ids is None]:
+            self._learn([distinct[k] for k in new])
+            for k in new:
+                found[k] = self.seen[distinct[k]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        each = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[each]))
+        shift = (np.cumsum(sizes) - sizes)[each] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, sizes[each]) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.append(0, np.cumsum(words.value_lengths().to_numpy()))])
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if "\0" not in w]
-        ids = self._ids_of("\n\0\n".join([*plain, ""]))
+        seen, tokenize = self.seen, self.model.tokenize
+        others = []
+        for word in words:
+            if self.plain(word):
+                seen[word] = array("I", [token.id for token in tokenize(word.translate(self.spelling))]).tobytes()
+            else:
+                others.append(word)
+        joined = [word for word in others if "\0" not in word]
+        ids = self._ids_of("\n\0\n".join([*joined, ""]))
         ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
         data = ids.tobytes()
-        self.seen.update(zip(plain, (data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
-        if len(plain) < len(words):
-            self.seen.update((w, self._ids_of(w).tobytes()) for w in words if "\0" in w)
+        seen.update(zip(joined, (data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+        seen.update((word, self._ids_of(word).tobytes()) for word in others if "\0" in word)
 
 
 @lru_cache(maxsize=1)
@@ -193,8 +252,8 @@ def write_files(
     with open(tokenizer_json, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    def save(name: str, keys: list, sizes: list[int], ids: list[np.ndarray]) -> dict:
-        size = np.array(sizes, np.int64)
+    def save(name: str, keys: list, sizes: list[np.ndarray], ids: list[np.ndarray]) -> dict:
+        size = np.concatenate(sizes)
         arrays = {
             "doc_id": np.array([k or 0 for k in keys], np.int64), "no_doc_id": np.array([k is None for k in keys]),
             "sizes": size, **pack(np.concatenate(ids), size),
@@ -209,18 +268,22 @@ def write_files(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder, part, number = _encoder(shared.value), TaskContext.get().partitionId(), 0
-        end = end_id.to_bytes(4, "little")
         keys, sizes, ids, held = [], [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                found = np.frombuffer(encoder.encode(text) + end, "<u4")
-                keys.append(key)
-                sizes.append(len(found))
-                ids.append(found)
-                held += len(found)
-                if held >= ids_per_file:
-                    yield save(f"part-{part:06d}-{number:06d}.ids", keys, sizes, ids)
-                    keys, sizes, ids, held, number = [], [], [], 0, number + 1
+            names = iter(batch.column("doc_id").to_pylist())
+            for found, size in encoder.encode(batch.column("text")):
+                found, size, start = np.insert(found, np.cumsum(size), end_id), size + 1, 0
+                ends = np.cumsum(size)
+                while start < len(size):
+                    full = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ids_per_file - held)) + 1
+                    keys.extend(islice(names, min(full, len(size)) - start))
+                    sizes.append(size[start:full])
+                    ids.append(found[ends[start] - size[start] : ends[min(full, len(size)) - 1]])
+                    held += len(ids[-1])
+                    start = full
+                    if held >= ids_per_file:
+                        yield save(f"part-{part:06d}-{number:06d}.ids", keys, sizes, ids)
+                        keys, sizes, ids, held, number = [], [], [], 0, number + 1
         if keys:
             yield save(f"part-{part:06d}-{number:06d}.ids", keys, sizes, ids)
 

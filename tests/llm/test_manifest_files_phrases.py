@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from provenant.llm import manifest, phrases, token_files
@@ -111,6 +112,37 @@ def test_token_files_hold_what_the_library_encodes(spark, tmp_path):
     assert token_files.read_files(spark, str(tmp_path / "b")).isEmpty()
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    with open(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    list(encoder.encode(pa.array(["river été . , !?"])))
+    known = set(encoder.seen)
+    list(encoder.encode(pa.array(["river, river. été! river?", "été, river!?"])))
+    assert set(encoder.seen) - known == {"!", "?"}
+
+
+@pytest.mark.parametrize("parts_punctuation, added", [(True, None), (False, None), (True, "b."), (True, "Ab")])
+def test_encoder_equals_the_library(parts_punctuation, added):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    library = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    if not parts_punctuation:
+        plain_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), plain_bytes])
+    if added:
+        library.add_tokens([added])
+    draw = random.Random(8)
+    pieces = ["Ab", "b", "the", "İ", "Σ", "ς", "ǅ", "ŉ", "H\u0331", "\u0301", "\u0338", "é", "Ж", "ª", "٣", "7", "漢", "'s", "'", "<|endoftext|>", "\0"]
+    texts = ["".join(draw.choices([*pieces, *".,;:!?= \n\v\x1c"], k=draw.randint(0, 40))) for _ in range(400)] + [None]
+    encoder = token_files.Encoder(library.to_str())
+    encoder.CHARACTERS = 2000
+    assert bool(encoder.letters) == (parts_punctuation and not added)
+    ids, sizes = map(np.concatenate, zip(*encoder.encode(pa.array(texts))))
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert sizes.tolist() == [*map(len, expected)]
+    assert ids.tolist() == [k for each in expected for k in each]
+
+
 # ------------------------------------------------------------------- phrases
 
 
